@@ -147,8 +147,12 @@ def name_variant_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def align_feed_columns(source: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Align a feed-shaped frame to the galaxy table by name: ``(aligned, rejected)``."""
-    return align_by_name(source, GALAXY_SCHEMA, key=GALAXY_KEY)
+    """Align a feed-shaped frame to the galaxy table by name: ``(aligned, rejected)``.
+
+    Rows with a value that does not fit its table type are rejected; keys are not
+    checked here (loads check them).
+    """
+    return align_by_name(source, GALAXY_SCHEMA)
 
 
 # ---------------------------------------------------------------- jobs that write
