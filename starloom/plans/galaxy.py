@@ -219,3 +219,136 @@ def backfill(table: KeyedTable, feed: DataFrame, runs: DataFrame) -> DataFrame:
     inserted = plan.inserted.withColumn("load_id", load).drop("run_id").checkpoint(eager=True)
     table.write_loads(inserted)
     return table.read()
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement states, over the input tables registered as views, what the query
+# of the same name returns. Tests compare the Spark job with it.
+
+_RECORDS = "select distinct on (record_id) * from galaxy_feed order by record_id"
+_FITS_INT = (
+    "(distance_from_milkyway is null or distance_from_milkyway between -2147483648 and 2147483647) "
+    "and (distance_from_solarsystem is null or distance_from_solarsystem between -2147483648 and 2147483647)"
+)
+_TABLE_COLS = (
+    "name, cast(distance_from_milkyway as integer) as distance_from_milkyway, "
+    "cast(distance_from_solarsystem as integer) as distance_from_solarsystem, type_of_galaxy, characteristics"
+)
+
+EXTRACT_GALAXY_RECORDS_SQL = """
+select record_id, run_id, fetched_at, name, distance_from_milkyway, distance_from_solarsystem,
+       type_of_galaxy, characteristics
+from galaxy_feed
+"""
+
+DEDUPE_FEED_REDELIVERIES_SQL = _RECORDS
+
+QUARANTINE_GALAXY_RECORDS_SQL = f"""
+select * from (
+  select record_id, run_id, name,
+         case when name is null then 'null_name'
+              when not ({_FITS_INT}) then 'out_of_range' end as reason
+  from ({_RECORDS})
+) where reason is not null
+"""
+
+FILTER_BELOW_SQL = "select * from galaxy_feed where distance_from_milkyway < 500000"
+
+SAMPLE_EXACT_N_SQL = f"""
+select cast(row_number() over (order by md5('42:' || record_id::varchar), record_id) as integer) as sample_rank, *
+from ({_RECORDS})
+qualify sample_rank <= 20
+"""
+
+_PER_RUN_SAMPLE = f"""
+select r.*, e.logical_date, e.closeness_threshold, e.num_galaxies,
+       row_number() over (partition by r.run_id
+                          order by md5(e.sample_seed::varchar || ':' || r.record_id::varchar), r.record_id) as rn
+from ({_RECORDS}) r join etl_runs e using (run_id)
+"""
+
+SAMPLE_EXACT_N_PER_RUN_SQL = f"""
+select run_id, record_id, cast(rn as integer) as sample_rank
+from ({_PER_RUN_SAMPLE}) where rn <= num_galaxies
+"""
+
+CHECK_PRIMARY_KEY_SQL = f"""
+with r as ({_RECORDS})
+select run_id, name, 'duplicate' as violation, count(*) as n_rows
+from r where name is not null group by run_id, name having count(*) > 1
+union all
+select run_id, null as name, 'null_key' as violation, count(*) as n_rows
+from r where name is null group by run_id
+"""
+
+SCAN_TABLE_SQL = "select * from galaxy_data"
+
+GALAXY_REPORT_SQL = """
+select cast(row_number() over (order by distance_from_milkyway asc nulls last, name) as integer) as row_no, *
+from galaxy_data
+"""
+
+# Rows every run inserts when all runs are applied in order to galaxy_data.
+_BACKFILL_INSERTS = f"""
+with s as (select * from ({_PER_RUN_SAMPLE}) where rn <= num_galaxies),
+k as (select * from s where name is not null
+        and distance_from_milkyway < coalesce(closeness_threshold, 500000) and {_FITS_INT}),
+f as (select * from k qualify row_number() over (partition by name order by logical_date, run_id, fetched_at, record_id) = 1)
+select * from f where not exists (select 1 from galaxy_data g where g.name = f.name)
+"""
+
+THRESHOLD_ETL_BACKFILL_SQL = f"""
+select * from galaxy_data
+union all
+select {_TABLE_COLS} from ({_BACKFILL_INSERTS})
+"""
+
+LOAD_AUDIT_PER_RUN_SQL = f"""
+with b as ({_PER_RUN_SAMPLE}),
+s as (select * from b where rn <= num_galaxies),
+k as (select * from s where name is not null
+        and distance_from_milkyway < coalesce(closeness_threshold, 500000) and {_FITS_INT}),
+i as ({_BACKFILL_INSERTS})
+select e.run_id, e.logical_date,
+       coalesce(bc.n, 0) as batch_rows, coalesce(sc.n, 0) as sampled_rows, coalesce(kc.n, 0) as kept_rows,
+       coalesce(ic.n, 0) as inserted_rows, coalesce(kc.n, 0) - coalesce(ic.n, 0) as ignored_rows
+from etl_runs e
+left join (select run_id, count(*) as n from b group by run_id) bc using (run_id)
+left join (select run_id, count(*) as n from s group by run_id) sc using (run_id)
+left join (select run_id, count(*) as n from k group by run_id) kc using (run_id)
+left join (select run_id, count(*) as n from i group by run_id) ic using (run_id)
+"""
+
+THRESHOLD_SEQUENCE_LOAD_SQL = """
+with m as (select name, min(distance_from_milkyway) as d from galaxy_feed
+           where name is not null and distance_from_milkyway is not null group by name),
+t(step, threshold) as (values (1, 200000.0), (2, 500000.0), (3, 100000.0), (4, 1000000.0)),
+c as (select step, threshold, max(threshold) over (order by step) as ceiling from t)
+select cast(step as integer) as step, cast(threshold as double) as threshold,
+       (select count(*) from m where m.d < c.ceiling) as rows_after
+from c
+"""
+
+IGNORED_REVISIONS_SQL = f"""
+select * from (
+  select r.record_id, r.name, g.distance_from_milkyway as stored_distance_from_milkyway,
+         r.distance_from_milkyway as feed_distance_from_milkyway,
+         list_filter([
+           case when r.distance_from_milkyway is distinct from g.distance_from_milkyway then 'distance_from_milkyway' end,
+           case when r.distance_from_solarsystem is distinct from g.distance_from_solarsystem then 'distance_from_solarsystem' end,
+           case when r.type_of_galaxy is distinct from g.type_of_galaxy then 'type_of_galaxy' end,
+           case when r.characteristics is distinct from g.characteristics then 'characteristics' end
+         ], lambda x: x is not null) as changed
+  from ({_RECORDS}) r join galaxy_data g on r.name = g.name
+) where len(changed) > 0
+"""
+
+NAME_VARIANT_REPORT_SQL = f"""
+with f as (select name, count(*) as n from ({_RECORDS}) where name is not null group by name),
+n as (select coalesce(f.name, g.name) as name, coalesce(f.n, 0) as n_feed_rows, g.name is not null as in_table
+      from f full outer join (select name from galaxy_data where name is not null) g on f.name = g.name),
+x as (select regexp_replace(regexp_replace(lower(nfc_normalize(name)), '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g') as folded_name,
+             name, n_feed_rows, in_table from n)
+select folded_name, name, n_feed_rows, in_table from x
+qualify count(*) over (partition by folded_name) >= 2
+"""

@@ -51,9 +51,12 @@ def with_fallback(payloads: DataFrame) -> DataFrame:
         & F.col("number").isNotNull()
         & F.col("people").isNotNull()
     )
-    return parsed.withColumn("used_fallback", ~usable).withColumn(
-        "number", F.when(usable, F.col("number")).otherwise(F.lit(R.FALLBACK_NUMBER))
-    ).withColumn("people", F.when(usable, F.col("people")).otherwise(R.fallback_people()))
+    return parsed.withColumn("used_fallback", ~usable).select(
+        *[c for c in parsed.columns if c not in ("number", "people")],
+        "used_fallback",
+        F.when(usable, F.col("number")).otherwise(F.lit(R.FALLBACK_NUMBER)).alias("number"),
+        F.when(usable, F.col("people")).otherwise(R.fallback_people()).alias("people"),
+    )
 
 
 def report_lines(payloads: DataFrame) -> DataFrame:
@@ -140,3 +143,81 @@ def roster_headcount_check(spark: SparkSession, folder: str) -> DataFrame:
     """Payloads (after fallback) whose reported number differs from the list length."""
     fb = with_fallback(read_payloads(spark, folder)).withColumn("n_listed", F.size("people").cast("int"))
     return fb.filter(F.col("number") != F.col("n_listed")).select("fetch_id", "number", "n_listed", "used_fallback")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement states, over the input tables registered as views, what the query
+# of the same name returns. Tests compare the Spark job with it.
+
+_PARSED = """
+select fetch_id, url, fetched_at, status,
+       coalesce(json_type(j) = 'OBJECT', false) as parsed,
+       case when json_type(j) = 'OBJECT' and json_type(j, '$.number') in ('BIGINT', 'UBIGINT')
+                 and json_extract(j, '$.number')::hugeint between -2147483648 and 2147483647
+            then json_extract(j, '$.number')::integer end as number,
+       case when json_type(j) = 'OBJECT' and json_type(j, '$.people') = 'ARRAY'
+            then list_transform(coalesce(json_extract(j, '$.people[*]'), []::json[]), lambda e: {
+                   'craft': case when json_type(e, '$.craft') = 'VARCHAR' then json_extract_string(e, '$.craft') end,
+                   'name': case when json_type(e, '$.name') = 'VARCHAR' then json_extract_string(e, '$.name') end})
+       end as people
+from (select *, case when json_valid(body) then body::json end as j from roster_payloads)
+"""
+
+_FALLBACK = f"""
+select fetch_id, url, fetched_at, status, parsed, not usable as used_fallback,
+       case when usable then number else 12 end as number,
+       case when usable then people
+            else [{{'craft': 'ISS', 'name': 'Marco Alain Sieber'}}, {{'craft': 'ISS', 'name': 'Claude Nicollier'}}] end as people
+from (select *, coalesce(status < 400 and parsed and number is not null and people is not null, false) as usable
+      from ({_PARSED}))
+"""
+
+_PERSONS = f"""
+select fetch_id, cast(i - 1 as integer) as pos, people[i] as p, used_fallback from (
+  select fetch_id, people, used_fallback, unnest(generate_series(1, len(people))) as i
+  from ({_FALLBACK}) where len(people) > 0)
+"""
+
+_LINE = "p.name || ' is in space flying on the ' || p.craft || '! Hello! :)'"
+
+PARSE_JSON_PAYLOAD_SQL = f"select fetch_id, parsed, number, people from ({_PARSED})"
+
+FALLBACK_ON_ERROR_SQL = f"select fetch_id, used_fallback, number, people from ({_FALLBACK})"
+
+EXPLODE_RECORDS_SQL = f"select fetch_id, pos, p.craft as craft, p.name as name from ({_PERSONS})"
+
+FORMAT_ROW_MESSAGE_SQL = f"select fetch_id, pos, {_LINE} as message from ({_PERSONS})"
+
+FORMAT_COUNT_MESSAGE_SQL = f"select fetch_id, number::varchar || ' people are in space!' as message from ({_FALLBACK})"
+
+ROSTER_REPORT_SQL = f"""
+select fetch_id, cast(pos + 1 as integer) as line_no, {_LINE} as message, used_fallback from ({_PERSONS})
+union all
+select fetch_id, cast(len(people) + 1 as integer) as line_no, number::varchar || ' people are in space!' as message,
+       used_fallback
+from ({_FALLBACK})
+"""
+
+ROSTER_REPORT_LATEST_SQL = f"""
+with latest as (select url, fetch_id from roster_payloads
+                qualify row_number() over (partition by url order by fetched_at desc, fetch_id desc) = 1)
+select latest.url, r.fetch_id, r.line_no, r.message, r.used_fallback
+from ({ROSTER_REPORT_SQL}) r join latest using (fetch_id)
+"""
+
+ROSTER_FALLBACK_AUDIT_SQL = f"""
+select url, reason, count(*) as n_payloads from (
+  select url, case when status is null then 'transport_error'
+                   when status >= 400 then 'http_status'
+                   when not parsed then 'malformed_body'
+                   when number is null or people is null then 'missing_field'
+                   else 'ok' end as reason
+  from ({_PARSED})) group by url, reason
+"""
+
+ROSTER_HEADCOUNT_CHECK_SQL = f"""
+select fetch_id, number, cast(len(people) as integer) as n_listed, used_fallback
+from ({_FALLBACK}) where number <> len(people)
+"""
+
+ROSTER_REPORT_STREAM_SQL = ROSTER_REPORT_SQL

@@ -321,3 +321,158 @@ def kmeans_centroids(spark: SparkSession, folder: str, c: int = 16) -> DataFrame
     return table.join(counts, "cell", "left").select(
         "cell", "centroid", F.coalesce("n_vectors", F.lit(0).cast("bigint")).alias("n_vectors")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement states, over the input tables registered as views, what the query
+# of the same name returns. Tests compare the Spark job with it.
+
+_VALID = "select vec_id, text, vec from word_vectors where vec is not null and len(vec) = 384 and list_count(vec) = 384"
+_DIST = "list_distance({a}::double[], {b}::double[])"
+_CENTROIDS = f"select cast(row_number() over (order by vec_id) - 1 as integer) as cell, vec from ({_VALID} order by vec_id limit 16)"
+_CELLS = f"""
+select vec_id, cell, d from (
+  select v.vec_id, c.cell, {_DIST.format(a='v.vec', b='c.vec')} as d,
+         row_number() over (partition by v.vec_id order by {_DIST.format(a='v.vec', b='c.vec')}, c.cell) as r
+  from ({_VALID}) v, ({_CENTROIDS}) c
+) where r = 1
+"""
+_ACCEPTABLE = "coalesce(length(query_word) between 1 and 50, false)"
+_FIRST_PER_TEXT = f"select distinct on (text) text, vec_id as q_vec_id, vec as q_vec from ({_VALID}) where text is not null order by text, vec_id"
+_ANSWERABLE = f"select r.request_id, f.q_vec_id, f.q_vec from search_requests r join ({_FIRST_PER_TEXT}) f on r.query_word = f.text where {_ACCEPTABLE}"
+
+CAST_FIXED_VECTOR_SQL = """
+select vec_id, reason is null as ok, reason, case when reason is null then vec::float[] end as vec from (
+  select vec_id, vec,
+         case when vec is null then 'null_vector' when len(vec) <> 384 then 'wrong_length'
+              when list_count(vec) <> len(vec) then 'null_element' end as reason
+  from word_vectors)
+"""
+
+L2_DISTANCE_SQL = f"""
+with v as ({_VALID}), q as (select vec from v order by vec_id limit 1)
+select v.vec_id, {_DIST.format(a='v.vec', b='q.vec')} as distance from v, q
+"""
+
+NEAREST_K_SQL = f"""
+with v as ({_VALID}), q as (select vec from v order by vec_id limit 1)
+select * from (
+  select cast(row_number() over (order by {_DIST.format(a='v.vec', b='q.vec')}, v.vec_id) as integer) as rank,
+         v.vec_id, v.text, {_DIST.format(a='v.vec', b='q.vec')} as distance
+  from v, q) where rank <= 3
+"""
+
+NEAREST_K_BATCH_SQL = f"""
+with v as ({_VALID}), a as ({_ANSWERABLE})
+select request_id, rank, vec_id, text, distance from (
+  select a.request_id, v.vec_id, v.text, {_DIST.format(a='v.vec', b='a.q_vec')} as distance,
+         cast(row_number() over (partition by a.request_id order by {_DIST.format(a='v.vec', b='a.q_vec')}, v.vec_id) as integer) as rank
+  from a, v) where rank <= 3
+"""
+
+UNANSWERABLE_REQUESTS_SQL = f"""
+select request_id, query_word,
+       case when not {_ACCEPTABLE} then 'invalid_query' else 'not_stored' end as reason
+from search_requests r
+where not {_ACCEPTABLE}
+   or not exists (select 1 from ({_VALID}) v where v.text = r.query_word)
+"""
+
+CHECK_QUERY_TERMS_SQL = f"select request_id, query_word, {_ACCEPTABLE} as is_valid from search_requests"
+
+LIST_TO_ROWS_SQL = """
+select request_id, cast(pos - 1 as integer) as pos, text from (
+  select request_id, unnest(words) as text, unnest(generate_series(1, len(words))) as pos
+  from search_requests where words is not null and len(words) > 0)
+"""
+
+EMBEDDING_MAP_SQL = "select vec_id, map([text], [vec]) as entry from word_vectors where text is not null and vec is not null"
+
+PROJECT_COLUMNS_SQL = "select text from word_vectors"
+
+VECTOR_EXACT_DUPLICATES_SQL = """
+select min(vec_id) as first_vec_id, text, count(*) as n_rows
+from word_vectors where vec is not null group by text, vec having count(*) >= 2
+"""
+
+KNN_GRAPH_SQL = f"""
+with v as ({_VALID})
+select vec_id, rank, neighbor_vec_id, distance from (
+  select a.vec_id, b.vec_id as neighbor_vec_id, {_DIST.format(a='a.vec', b='b.vec')} as distance,
+         cast(row_number() over (partition by a.vec_id order by {_DIST.format(a='a.vec', b='b.vec')}, b.vec_id) as integer) as rank
+  from v a join v b on a.vec_id <> b.vec_id) where rank <= 3
+"""
+
+_DEFAULT_WORD_QUERY = f"""
+with v as ({_VALID}),
+w as (select text from v where text is not null order by vec_id limit 1),
+q as (select vec from v where text = (select text from w) order by vec_id limit 1)
+"""
+
+SEMANTIC_SEARCH_STORED_SQL = f"""
+{_DEFAULT_WORD_QUERY}
+select rank, text from (
+  select v.text, cast(row_number() over (order by {_DIST.format(a='v.vec', b='q.vec')}, v.vec_id) as integer) as rank
+  from v, q) where rank <= 3
+"""
+
+BUILD_VECTOR_INDEX_SQL = f"select vec_id, cell from ({_CELLS})"
+
+INDEX_CELL_STATS_SQL = f"""
+select c.cell, count(a.vec_id) as n_vectors, avg(a.d) as mean_distance, max(a.d) as max_distance
+from ({_CENTROIDS}) c left join ({_CELLS}) a on a.cell = c.cell group by c.cell
+"""
+
+_PROBED = """
+select cell from (
+  select c.cell, row_number() over (order by {dist}, c.cell) as r from c, q
+) where r <= 4
+"""
+
+NEAREST_K_INDEXED_SQL = f"""
+with v as ({_VALID}), c as ({_CENTROIDS}), a as ({_CELLS}), q as (select vec from v order by vec_id limit 1),
+p as ({_PROBED.format(dist=_DIST.format(a='c.vec', b='q.vec'))})
+select * from (
+  select cast(row_number() over (order by {_DIST.format(a='v.vec', b='q.vec')}, v.vec_id) as integer) as rank,
+         v.vec_id, v.text, {_DIST.format(a='v.vec', b='q.vec')} as distance
+  from v join a using (vec_id), q where a.cell in (select cell from p)) where rank <= 3
+"""
+
+NEAREST_K_INDEXED_BATCH_SQL = f"""
+with v as ({_VALID}), c as ({_CENTROIDS}), a as ({_CELLS}), r as ({_ANSWERABLE}),
+p as (select request_id, cell from (
+        select r.request_id, c.cell,
+               row_number() over (partition by r.request_id order by {_DIST.format(a='c.vec', b='r.q_vec')}, c.cell) as n
+        from r, c) where n <= 4)
+select request_id, rank, vec_id, text, distance from (
+  select r.request_id, v.vec_id, v.text, {_DIST.format(a='v.vec', b='r.q_vec')} as distance,
+         cast(row_number() over (partition by r.request_id order by {_DIST.format(a='v.vec', b='r.q_vec')}, v.vec_id) as integer) as rank
+  from r join p using (request_id) join a on a.cell = p.cell join v on v.vec_id = a.vec_id
+) where rank <= 3
+"""
+
+SEMANTIC_SEARCH_INDEXED_SQL = f"""
+{_DEFAULT_WORD_QUERY},
+c as ({_CENTROIDS}), a as ({_CELLS}),
+p as ({_PROBED.format(dist=_DIST.format(a='c.vec', b='q.vec'))})
+select rank, text from (
+  select v.text, cast(row_number() over (order by {_DIST.format(a='v.vec', b='q.vec')}, v.vec_id) as integer) as rank
+  from v join a using (vec_id), q where a.cell in (select cell from p)) where rank <= 3
+"""
+
+INDEX_RECALL_AT_K_SQL = f"""
+with v as ({_VALID}), c as ({_CENTROIDS}), a as ({_CELLS}),
+qc as (select v.vec_id as q, c.cell,
+              row_number() over (partition by v.vec_id order by {_DIST.format(a='v.vec', b='c.vec')}, c.cell) - 1 as pos
+       from v, c),
+pairs as (select x.vec_id as q, y.vec_id as n, ay.cell, {_DIST.format(a='x.vec', b='y.vec')} as d
+          from v x join v y on x.vec_id <> y.vec_id join a ay on ay.vec_id = y.vec_id),
+pp as (select pairs.*, qc.pos from pairs join qc on qc.q = pairs.q and qc.cell = pairs.cell),
+probes(p) as (values (4), (8), (12), (16)),
+idx as (select p, q, n from (
+          select probes.p, pp.q, pp.n, row_number() over (partition by probes.p, pp.q order by pp.d, pp.n) as r
+          from pp join probes on pp.pos < probes.p) where r <= 3),
+ex as (select q, n from (select q, n, row_number() over (partition by q order by d, n) as r from pairs) where r <= 3)
+select cast(idx.p as integer) as nprobe, count(ex.n) / (3.0 * (select count(*) from v)) as recall
+from idx left join ex using (q, n) group by idx.p
+"""
