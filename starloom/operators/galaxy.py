@@ -50,9 +50,12 @@ def quarantine_records(feed: DataFrame) -> DataFrame:
 
 
 def below(threshold: float | int | Column, column: str = "distance_from_milkyway") -> Column:
-    """Strictly below the threshold; NULL values and equal values fail."""
+    """Strictly below the threshold; NULL values and equal values fail.
+
+    Kept as a plain comparison so that Catalyst pushes it into the Parquet scan.
+    """
     t = threshold if isinstance(threshold, Column) else F.lit(threshold)
-    return F.coalesce(F.col(column).isNotNull() & (F.col(column) < t), F.lit(False))
+    return F.col(column).isNotNull() & (F.col(column) < t)
 
 
 def filter_below(feed: DataFrame, threshold: float | int = DEFAULT_THRESHOLD) -> DataFrame:

@@ -217,7 +217,7 @@ class IvfIndex:
         if not 1 <= nprobe <= self.n_cells:
             raise ValueError(f"nprobe must be 1..{self.n_cells}")
         cells = self.probed_cells(np.asarray(query), nprobe)
-        members = self.vectors().filter(F.col("cell").isin(cells))
+        members = self.vectors().filter(F.col("cell").isin(cells)).select("vec_id", "text", "vec", "cell")
         scored = members.withColumn("distance", l2_distance(F.col("vec"), vector_literal(list(query))))
         top = scored.orderBy("distance", "vec_id").limit(k)
         return top.withColumn("rank", F.row_number().over(Window.orderBy("distance", "vec_id")).cast("int"))
