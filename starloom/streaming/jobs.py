@@ -209,3 +209,24 @@ def run_vector_append_stream(spark: SparkSession, folder: str) -> DataFrame:
     work = new_workspace(spark, "vector-stream")
     source = StreamSource(folder, glob="word_vectors.parquet")
     return vector_append_stream(spark, source, f"{work}/table", f"{work}/quarantine", f"{work}/checkpoint")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Once every input row has been read, the streams hold exactly these rows.
+
+SEARCH_REQUESTS_STREAM_SQL = """
+with v as (select vec_id, text, vec from word_vectors where vec is not null and len(vec) = 384 and list_count(vec) = 384),
+f as (select distinct on (text) text, vec_id as q_vec_id, vec as q_vec from v where text is not null order by text, vec_id),
+a as (select r.request_id, f.q_vec from search_requests r join f on r.query_word = f.text
+      where coalesce(length(r.query_word) between 1 and 50, false))
+select request_id, rank, vec_id, text, distance from (
+  select a.request_id, v.vec_id, v.text, list_distance(v.vec::double[], a.q_vec::double[]) as distance,
+         cast(row_number() over (partition by a.request_id
+                                 order by list_distance(v.vec::double[], a.q_vec::double[]), v.vec_id) as integer) as rank
+  from a, v) where rank <= 3
+"""
+
+VECTOR_APPEND_STREAM_SQL = """
+select vec_id, text, vec::float[] as vec from word_vectors
+where vec is not null and len(vec) = 384 and list_count(vec) = 384
+"""
