@@ -14,6 +14,7 @@ group and a query only meets the groups it names.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -38,6 +39,45 @@ def nearest_to_vector(
     return top.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+_MARGIN = 8  # extra candidates per query, so near-ties at rank k are rechecked exactly
+_CHUNK = 512  # queries per exact-recheck chunk
+
+
+def _exact_top(qv, cv, qids, cids, approx, kk, slack, exclude_self):
+    """Per query row: the kk best corpus positions by (exact distance, id), and distances."""
+    nq, nc = approx.shape
+    m = min(nc, kk + _MARGIN)
+    if m < nc:
+        cand = np.argpartition(approx, m - 1, axis=1)[:, :m]
+    else:
+        cand = np.broadcast_to(np.arange(nc), (nq, nc)).copy()
+    picked = np.take_along_axis(approx, cand, axis=1)
+    kth = np.partition(picked, kk - 1, axis=1)[:, kk - 1]
+    # Rows with more near-ties than candidates are redone over the whole block.
+    crowded = (approx <= (kth + slack)[:, None]).sum(axis=1) > m
+    out_pos = np.empty((nq, kk), dtype=np.int64)
+    out_dist = np.empty((nq, kk))
+    for start in range(0, nq, _CHUNK):
+        sl = slice(start, start + _CHUNK)
+        c = cand[sl]
+        diff = cv[c] - qv[sl][:, None, :]
+        exact = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+        if exclude_self:
+            exact[cids[c] == qids[sl][:, None]] = np.inf
+        order = np.lexsort((cids[c], exact), axis=-1)[:, :kk]
+        out_pos[sl] = np.take_along_axis(c, order, axis=1)
+        out_dist[sl] = np.take_along_axis(exact, order, axis=1)
+    for i in np.flatnonzero(crowded):
+        diff = cv - qv[i]
+        exact = np.sqrt(np.einsum("ij,ij->i", diff, diff))
+        if exclude_self:
+            exact[cids == qids[i]] = np.inf
+        order = np.lexsort((cids, exact))[:kk]
+        out_pos[i] = order
+        out_dist[i] = exact[order]
+    return out_pos, out_dist
+
+
 def _block_search(k: int, exclude_self: bool, q_id: str, q_vec: str, c_id: str, c_vec: str, payload: Sequence[str], out_cols: Sequence[str]):
     def search(key, qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
         if qdf.empty or cdf.empty:
@@ -49,32 +89,18 @@ def _block_search(k: int, exclude_self: bool, q_id: str, q_vec: str, c_id: str,
         cids = cdf[c_id].to_numpy()
         qn = np.einsum("ij,ij->i", qv, qv)
         cn = np.einsum("ij,ij->i", cv, cv)
-        # Squared distances by one matrix product: used only to pick candidates, whose
-        # exact distances are then recomputed element by element.
+        # Squared distances by one matrix product pick the candidates; their exact
+        # distances are then recomputed element by element, in double precision.
         approx = qn[:, None] + cn[None, :] - 2.0 * (qv @ cv.T)
         if exclude_self:
             approx[qids[:, None] == cids[None, :]] = np.inf
         kk = min(k, len(cids))
-        kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
         slack = 1e-9 * (1.0 + qn.max() + cn.max())
-        rows_q, rows_c, dists = [], [], []
-        for i in range(len(qids)):
-            cand = np.flatnonzero(approx[i] <= kth[i] + slack)
-            if exclude_self:
-                cand = cand[cids[cand] != qids[i]]
-            if cand.size == 0:
-                continue
-            diff = cv[cand] - qv[i]
-            exact = np.sqrt(np.einsum("ij,ij->i", diff, diff))
-            best = np.lexsort((cids[cand], exact))[:kk]
-            rows_q.append(np.full(best.size, i))
-            rows_c.append(cand[best])
-            dists.append(exact[best])
-        if not rows_q:
-            return pd.DataFrame({c: [] for c in out_cols})
-        qi = np.concatenate(rows_q)
-        ci = np.concatenate(rows_c)
-        out = {q_id: qids[qi], "_g": np.full(qi.size, group), c_id: cids[ci], "distance": np.concatenate(dists)}
+        pos, dist = _exact_top(qv, cv, qids, cids, approx, kk, slack, exclude_self)
+        keep = np.isfinite(dist)
+        qi = np.repeat(np.arange(len(qids)), kk)[keep.ravel()]
+        ci = pos.ravel()[keep.ravel()]
+        out = {q_id: qids[qi], "_g": np.full(qi.size, group), c_id: cids[ci], "distance": dist.ravel()[keep.ravel()]}
         for p in payload:
             out[p] = cdf[p].to_numpy()[ci]
         return pd.DataFrame(out)[list(out_cols)]
@@ -82,6 +108,29 @@ def _block_search(k: int, exclude_self: bool, q_id: str, q_vec: str, c_id: str,
     return search
 
 
+def _block_plan(spark, qs: DataFrame, cs: DataFrame, block_rows: int) -> tuple[list[tuple[int, int, int]], int]:
+    """Blocks per group for both sides, and the partition count of the block shuffle.
+
+    Blocks hold at most ``block_rows`` rows. When that gives fewer block pairs than
+    twice the cluster's parallelism, blocks are made smaller so that every core has
+    work. The per-group counts are small: one row per group.
+    """
+    nq = {r["_g"]: r["n"] for r in qs.groupBy("_g").agg(F.count(F.lit(1)).alias("n")).collect()}
+    nc = {r["_g"]: r["n"] for r in cs.groupBy("_g").agg(F.count(F.lit(1)).alias("n")).collect()}
+    groups = sorted(set(nq) & set(nc))
+    blocks = {g: [math.ceil(nq[g] / block_rows), math.ceil(nc[g] / block_rows)] for g in groups}
+    target = 2 * spark.sparkContext.defaultParallelism
+    pairs = sum(a * b for a, b in blocks.values())
+    if groups and pairs < target:
+        grow = math.sqrt(target / pairs)
+        for g in groups:
+            a, b = blocks[g]
+            blocks[g] = [min(nq[g], math.ceil(a * grow)), min(nc[g], math.ceil(b * grow))]
+        pairs = sum(a * b for a, b in blocks.values())
+    plan = [(int(g), int(a), int(b)) for g, (a, b) in blocks.items()]
+    return plan, max(1, min(pairs, 4 * target))
+
+
 def top_k_blocked(
     queries: DataFrame,
     corpus: DataFrame,
@@ -116,30 +165,24 @@ def top_k_blocked(
     qs = queries.select(F.col(q_id), F.col(q_vec), g.cast("int").alias("_g"))
     cs = corpus.select(F.col(c_id), F.col(c_vec), *[F.col(p) for p in payload], g.cast("int").alias("_g"))
 
+    spark = queries.sparkSession
+    plan, n_parts = _block_plan(spark, qs, cs, block_rows)
     # One row per group with both sides' block counts; groups are few (one, or one
     # per index cell), which bounds this broadcast.
-    sizes = (
-        cs.groupBy("_g")
-        .agg(F.count(F.lit(1)).alias("_nc"))
-        .join(qs.groupBy("_g").agg(F.count(F.lit(1)).alias("_nq")), "_g")
-        .select(
-            "_g",
-            F.ceil(F.col("_nc") / block_rows).cast("int").alias("_nbc"),
-            F.ceil(F.col("_nq") / block_rows).cast("int").alias("_nbq"),
-        )
-    )
-    sizes = F.broadcast(sizes)
+    sizes = F.broadcast(spark.createDataFrame(plan, "_g int, _nbq int, _nbc int"))
     q_rep = (
         qs.join(sizes, "_g")
         .withColumn("_qb", F.pmod(F.xxhash64(F.col(q_id)), F.col("_nbq")).cast("int"))
         .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.col("_nbc") - 1)))
         .drop("_nbc", "_nbq")
+        .repartition(n_parts, "_g", "_qb", "_cb")
     )
     c_rep = (
         cs.join(sizes, "_g")
         .withColumn("_cb", F.pmod(F.xxhash64(F.col(c_id)), F.col("_nbc")).cast("int"))
         .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_nbq") - 1)))
         .drop("_nbc", "_nbq")
+        .repartition(n_parts, "_g", "_qb", "_cb")
     )
     fields = {f.name: f for f in queries.schema.fields}
     cfields = {f.name: f for f in corpus.schema.fields}
