@@ -95,7 +95,7 @@ def to_table_row(rows: DataFrame, *extra: str) -> DataFrame:
 class RunPlan:
     """What every threshold run reads, samples, keeps, rejects and inserts."""
 
-    batch: DataFrame  # one row per (run, record)
+    batch_counts: DataFrame  # one row per run: its distinct records
     sampled: DataFrame  # the run's exact-size sample
     kept: DataFrame  # sampled rows below the run's threshold that fit the table
     rejected: DataFrame  # sampled rows below the threshold that do not fit
@@ -112,7 +112,13 @@ def plan_runs(feed: DataFrame, runs: DataFrame, stored_names: DataFrame) -> RunP
     """
     run_cols = runs.select("run_id", "logical_date", "closeness_threshold", "num_galaxies", "sample_seed")
     batch = dedupe_records(feed).join(run_cols, "run_id")
-    sampled = sample_exact_n_per_group(batch, "run_id", "num_galaxies", "sample_seed")
+    batch_counts = batch.groupBy("run_id").agg(F.count(F.lit(1)).alias("batch_rows"))
+    largest = batch_counts.agg(F.max("batch_rows")).first()[0] or 0
+    # The samples are at most the runs' sizes summed; fixing them once keeps the
+    # ranking from being recomputed by every step that reads them.
+    sampled = sample_exact_n_per_group(
+        batch, "run_id", "num_galaxies", "sample_seed", largest_group=largest
+    ).checkpoint(eager=True)
     threshold = F.coalesce(F.col("closeness_threshold"), F.lit(float(DEFAULT_THRESHOLD)))
     candidates = sampled.filter(F.col("name").isNotNull() & below(threshold))
     kept = candidates.filter(loadable(candidates))
@@ -121,7 +127,9 @@ def plan_runs(feed: DataFrame, runs: DataFrame, stored_names: DataFrame) -> RunP
     cols = [f.name for f in GALAXY_SCHEMA.fields]
     first = kept.groupBy("name").agg(F.min_by(F.struct(*cols, "run_id"), order).alias("_row")).select("_row.*")
     inserted = to_table_row(first.join(stored_names.select("name"), "name", "left_anti"), "run_id")
-    return RunPlan(batch=batch, sampled=sampled, kept=kept, rejected=rejected, inserted=inserted)
+    return RunPlan(
+        batch_counts=batch_counts, sampled=sampled, kept=kept, rejected=rejected, inserted=inserted
+    )
 
 
 def audit_runs(runs: DataFrame, plan: RunPlan) -> DataFrame:
@@ -130,9 +138,8 @@ def audit_runs(runs: DataFrame, plan: RunPlan) -> DataFrame:
     def per_run(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("run_id").agg(F.count(F.lit(1)).alias(name))
 
-    counts = runs.select("run_id", "logical_date")
+    counts = runs.select("run_id", "logical_date").join(plan.batch_counts, "run_id", "left")
     for df, name in (
-        (plan.batch, "batch_rows"),
         (plan.sampled, "sampled_rows"),
         (plan.kept, "kept_rows"),
         (plan.inserted, "inserted_rows"),

@@ -247,7 +247,8 @@ class IvfIndex:
         """
         first_probe = max(1, min(first_probe, self.n_cells))
         radius = self.cell_stats().select("cell", F.col("max_distance").alias("_radius"))
-        probed = self.probes(queries, "q_vec")
+        # Both rounds read each query's probe order: compute it once.
+        probed = self.probes(queries, "q_vec").checkpoint(eager=True)
         cells = probed.select(
             "q_id", "q_vec", F.posexplode(F.arrays_zip("cells", "cell_distances")).alias("_pos", "_c")
         ).select("q_id", "q_vec", "_pos", F.col("_c.cells").alias("cell"), F.col("_c.cell_distances").alias("_dc"))

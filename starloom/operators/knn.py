@@ -79,9 +79,13 @@ def _exact_top(qv, cv, qids, cids, approx, kk, slack, exclude_self):
 
 
 def _block_search(k: int, exclude_self: bool, q_id: str, q_vec: str, c_id: str, c_vec: str, payload: Sequence[str], out_cols: Sequence[str]):
+    def empty() -> pd.DataFrame:
+        types = {q_id: "int64", "_g": "int32", c_id: "int64", "distance": "float64"}
+        return pd.DataFrame({c: pd.Series([], dtype=types.get(c, "object")) for c in out_cols})
+
     def search(key, qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
         if qdf.empty or cdf.empty:
-            return pd.DataFrame({c: [] for c in out_cols})
+            return empty()
         group = key[0]
         qv = np.stack(qdf[q_vec].to_numpy()).astype(np.float64)
         cv = np.stack(cdf[c_vec].to_numpy()).astype(np.float64)
@@ -100,7 +104,14 @@ def _block_search(k: int, exclude_self: bool, q_id: str, q_vec: str, c_id: str,
         keep = np.isfinite(dist)
         qi = np.repeat(np.arange(len(qids)), kk)[keep.ravel()]
         ci = pos.ravel()[keep.ravel()]
-        out = {q_id: qids[qi], "_g": np.full(qi.size, group), c_id: cids[ci], "distance": dist.ravel()[keep.ravel()]}
+        if qi.size == 0:
+            return empty()
+        out = {
+            q_id: qids[qi].astype(np.int64),
+            "_g": np.full(qi.size, group, dtype=np.int32),
+            c_id: cids[ci].astype(np.int64),
+            "distance": dist.ravel()[keep.ravel()],
+        }
         for p in payload:
             out[p] = cdf[p].to_numpy()[ci]
         return pd.DataFrame(out)[list(out_cols)]

@@ -58,6 +58,36 @@ def sample_exact_n(
     return ranked.drop("_key")
 
 
+def with_group_row_number(
+    df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], name: str = "row_no"
+) -> DataFrame:
+    """Number rows 1..n within each group in ``order`` (a total order within groups).
+
+    Like :func:`with_row_number`, but a group may span many range partitions: each
+    (partition, group) pair contributes its row count, and a group's offset in a
+    partition is the sum of its counts in earlier partitions. No group is ever
+    gathered into one task, however large.
+    """
+    keys = [F.col(c) for c in group_cols]
+    tagged = df.orderBy(*keys, *order).withColumn("_rid", F.monotonically_increasing_id())
+    tagged = tagged.checkpoint(eager=True)
+    part = F.shiftright(F.col("_rid"), _LOCAL_BITS).alias("_part")
+    local = F.col("_rid").bitwiseAND((1 << _LOCAL_BITS) - 1)
+    stats = tagged.groupBy(part, *keys).agg(F.count(F.lit(1)).alias("_n"), F.min(local).alias("_first"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    numbered = tagged.withColumn("_part", F.shiftright(F.col("_rid"), _LOCAL_BITS)).join(
+        stats, ["_part", *group_cols]
+    )
+    row_no = F.col("_offset") + local - F.col("_first") + 1
+    return numbered.withColumn(name, row_no.cast("int")).drop("_rid", "_part", "_offset", "_first")
+
+
+# Groups up to this many rows are ranked with one window per group; larger groups
+# are ranked across range partitions so that no task holds a whole group.
+WINDOW_GROUP_LIMIT = 2_000_000
+
+
 def sample_exact_n_per_group(
     df: DataFrame,
     group_col: str,
@@ -65,23 +95,22 @@ def sample_exact_n_per_group(
     seed_col: str,
     id_col: str = "record_id",
     rank_col: str = "sample_rank",
-    salts: int = 32,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Per group, the ``n_col`` rows with the smallest keys under the group's own seed.
 
-    A group may hold a large share of all rows, so ranking runs in two steps: first
-    within (group, salt) sub-groups, keeping at most n per sub-group, then within the
-    group over at most ``salts * n`` survivors. The group's top n always survive the
-    first step, so the result is exact.
+    ``df`` holds one row per id. The largest group's size decides the plan: a
+    window per group when every group fits one task, otherwise global row numbers
+    within groups across range partitions. Pass ``largest_group`` when it is known.
     """
-    keyed = df.withColumn("_key", sample_key(F.col(seed_col), id_col)).withColumn(
-        "_salt", F.pmod(F.xxhash64(F.col(id_col)), F.lit(salts))
-    )
+    if largest_group is None:
+        sizes = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n"))
+        largest_group = sizes.agg(F.max("_n")).first()[0] or 0
+    keyed = df.withColumn("_key", sample_key(F.col(seed_col), id_col))
     order = [F.col("_key"), F.col(id_col)]
-    sub = Window.partitionBy(group_col, "_salt").orderBy(*order)
-    survivors = keyed.withColumn("_r", F.row_number().over(sub)).filter(F.col("_r") <= F.col(n_col))
-    whole = Window.partitionBy(group_col).orderBy(*order)
-    ranked = survivors.withColumn(rank_col, F.row_number().over(whole).cast("int")).filter(
-        F.col(rank_col) <= F.col(n_col)
-    )
-    return ranked.drop("_key", "_salt", "_r")
+    if largest_group <= WINDOW_GROUP_LIMIT:
+        w = Window.partitionBy(group_col).orderBy(*order)
+        ranked = keyed.withColumn(rank_col, F.row_number().over(w).cast("int"))
+    else:
+        ranked = with_group_row_number(keyed, [group_col], order, rank_col)
+    return ranked.filter(F.col(rank_col) <= F.col(n_col)).drop("_key")

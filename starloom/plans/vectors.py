@@ -269,7 +269,9 @@ def recall_at_probes(index: IvfIndex, valid: DataFrame, probes: Sequence[int] =
     is the best k of all cells.
     """
     queries = valid.select(F.col("vec_id").alias("q_id"), F.col("vec").alias("q_vec"))
-    probed = index.probes(queries, "q_vec").select("q_id", "q_vec", F.posexplode("cells").alias("pos", "cell"))
+    # Every later step reads each query's probe order: compute it once.
+    order = index.probes(queries, "q_vec").select("q_id", "q_vec", "cells").checkpoint(eager=True)
+    probed = order.select("q_id", "q_vec", F.posexplode("cells").alias("pos", "cell"))
     per_cell = top_k_blocked(
         probed.select("q_id", "q_vec", "cell"), index.vectors(), k, group="cell", per_group=True, exclude_self=True
     )

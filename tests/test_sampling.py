@@ -46,14 +46,29 @@ def test_large_sample_uses_global_row_numbers(spark):
 def test_per_group_sample_matches_brute_force(spark):
     rows = [(g, i, n, seed) for g, n, seed in ((1, 5, 11), (2, 50, 3), (3, 0, 9)) for i in range(g * 1000, g * 1000 + 40)]
     df = spark.createDataFrame(rows, "run_id bigint, record_id bigint, num_galaxies bigint, sample_seed bigint")
-    got = sample_exact_n_per_group(df, "run_id", "num_galaxies", "sample_seed", salts=4)
-    by_run = {}
-    for r in got.collect():
-        by_run.setdefault(r["run_id"], []).append((r["sample_rank"], r["record_id"]))
-    for g, n, seed in ((1, 5, 11), (2, 50, 3)):
-        ids = [i for _, i in sorted(by_run[g])]
-        assert ids == brute(list(range(g * 1000, g * 1000 + 40)), n, seed)
-    assert 3 not in by_run
+    for largest in (None, 10**9):  # one window per group, or numbering across range partitions
+        got = sample_exact_n_per_group(df.repartition(3), "run_id", "num_galaxies", "sample_seed", largest_group=largest)
+        by_run = {}
+        for r in got.collect():
+            by_run.setdefault(r["run_id"], []).append((r["sample_rank"], r["record_id"]))
+        for g, n, seed in ((1, 5, 11), (2, 50, 3)):
+            assert sorted(by_run[g]) == list(enumerate(brute(list(range(g * 1000, g * 1000 + 40)), n, seed), start=1))
+        assert 3 not in by_run
+
+
+def test_group_row_numbers_span_partitions(spark):
+    from starloom.operators.ordering import with_group_row_number
+
+    df = spark.range(0, 3000).select((F.col("id") % 3).alias("g"), ((F.col("id") * 7919) % 3000).alias("v"))
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = with_group_row_number(df, ["g"], [F.col("v")], "n").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    for g in range(3):
+        rows = sorted((r["n"], r["v"]) for r in got if r["g"] == g)
+        assert [n for n, _ in rows] == list(range(1, 1001))
+        assert [v for _, v in rows] == sorted(v for _, v in rows)
 
 
 def test_global_row_numbers_are_dense_and_ordered(spark):
