@@ -19,12 +19,24 @@ from starloom.operators.ivf import assign_column
 
 
 def _initial(valid: DataFrame, c: int, id_col: str, vec_col: str) -> np.ndarray:
-    """The first c distinct vectors by id: distinct starts keep every cell non-empty."""
-    firsts = valid.groupBy(vec_col).agg(F.min(id_col).alias("_first")).orderBy("_first").limit(c)
-    rows = firsts.collect()
-    if len(rows) < c:
-        raise ValueError(f"only {len(rows)} distinct vectors for {c} cells")
-    return np.array([r[vec_col] for r in rows], dtype=np.float64)
+    """The first c distinct vectors by id: distinct starts keep every cell non-empty.
+
+    The first rows by id are read with a top-n (never the whole table); only when
+    copies crowd them out is the search widened.
+    """
+    take = 4 * c
+    while True:
+        rows = valid.orderBy(id_col).select(vec_col).limit(take).collect()
+        seen: list[tuple] = []
+        for r in rows:
+            vec = tuple(r[vec_col])
+            if vec not in seen:
+                seen.append(vec)
+            if len(seen) == c:
+                return np.array(seen, dtype=np.float64)
+        if len(rows) < take:
+            raise ValueError(f"only {len(seen)} distinct vectors for {c} cells")
+        take *= 4
 
 
 def _means(assigned: DataFrame, vec_col: str) -> dict[int, tuple[np.ndarray, int]]:

@@ -172,8 +172,28 @@ def project_columns(spark: SparkSession, folder: str, columns: Sequence[str] = (
 
 def vector_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of two or more rows repeating the same text and the same vector."""
-    v = read_vectors(spark, folder).filter(F.col("vec").isNotNull())
-    groups = v.groupBy("text", "vec").agg(F.min("vec_id").alias("first_vec_id"), F.count(F.lit(1)).alias("n_rows"))
+    return exact_duplicates(read_vectors(spark, folder))
+
+
+def exact_duplicates(vectors: DataFrame) -> DataFrame:
+    """Groups of rows with equal text and identical vectors: first id and size.
+
+    A first pass groups by (text, length, hash of the vector), which shuffles a few
+    bytes per row instead of the vector. Only rows of hash groups with two or more
+    members are then grouped by the vector itself, so colliding hashes never merge
+    different vectors.
+    """
+    v = vectors.filter(F.col("vec").isNotNull()).withColumn("_h", F.xxhash64("vec")).withColumn("_len", F.size("vec"))
+    hot = (
+        v.groupBy("text", "_len", "_h")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") >= 2)
+        .select("text", "_len", "_h")
+    )
+    candidates = v.join(hot, [v["text"].eqNullSafe(hot["text"]), v["_len"] == hot["_len"], v["_h"] == hot["_h"]], "left_semi")
+    groups = candidates.groupBy("text", "vec").agg(
+        F.min("vec_id").alias("first_vec_id"), F.count(F.lit(1)).alias("n_rows")
+    )
     return groups.filter(F.col("n_rows") >= 2).select("first_vec_id", "text", "n_rows")
 
 

@@ -174,3 +174,16 @@ def test_kmeans_reaches_a_fixed_point(spark):
     assign = np.argmin(((x[:, None, :] - cents[None]) ** 2).sum(-1), axis=1)
     for cell in range(5):
         assert np.allclose(x[assign == cell].mean(axis=0), cents[cell], atol=1e-9)
+
+
+def test_exact_duplicates_group_text_and_vector(spark):
+    from starloom.plans.vectors import exact_duplicates
+
+    rows = [
+        (1, "a", [1.0, 2.0]), (2, "a", [1.0, 2.0]), (3, "a", [1.0, 2.0, 0.0]),
+        (4, None, [None, 1.0]), (5, None, [None, 1.0]), (6, "b", [None, 1.0]),
+        (7, "b", None), (8, "b", None), (9, "A", [1.0, 2.0]),
+    ]
+    df = spark.createDataFrame(rows, "vec_id bigint, text string, vec array<float>")
+    got = sorted(tuple(r) for r in exact_duplicates(df).collect())
+    assert got == [(1, "a", 2), (4, None, 2)]
