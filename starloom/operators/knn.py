@@ -178,21 +178,21 @@ def top_k_blocked(
 
     spark = queries.sparkSession
     plan, n_parts = _block_plan(spark, qs, cs, block_rows)
-    # One row per group with both sides' block counts; groups are few (one, or one
-    # per index cell), which bounds this broadcast.
-    sizes = F.broadcast(spark.createDataFrame(plan, "_g int, _nbq int, _nbc int"))
+    # Block counts per group as literal maps: groups are few (one, or one per index
+    # cell), so no join is needed. A group missing from a map has no partner rows,
+    # and its rows explode to nothing.
+    if not plan:
+        plan = [(0, 0, 0)]
+    nbq = F.element_at(F.create_map(*[F.lit(x) for g, a, _ in plan for x in (g, a)]), F.col("_g"))
+    nbc = F.element_at(F.create_map(*[F.lit(x) for g, _, b in plan for x in (g, b)]), F.col("_g"))
     q_rep = (
-        qs.join(sizes, "_g")
-        .withColumn("_qb", F.pmod(F.xxhash64(F.col(q_id)), F.col("_nbq")).cast("int"))
-        .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.col("_nbc") - 1)))
-        .drop("_nbc", "_nbq")
+        qs.withColumn("_qb", F.pmod(F.xxhash64(F.col(q_id)), nbq).cast("int"))
+        .withColumn("_cb", F.explode(F.sequence(F.lit(0), nbc - 1)))
         .repartition(n_parts, "_g", "_qb", "_cb")
     )
     c_rep = (
-        cs.join(sizes, "_g")
-        .withColumn("_cb", F.pmod(F.xxhash64(F.col(c_id)), F.col("_nbc")).cast("int"))
-        .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_nbq") - 1)))
-        .drop("_nbc", "_nbq")
+        cs.withColumn("_cb", F.pmod(F.xxhash64(F.col(c_id)), nbc).cast("int"))
+        .withColumn("_qb", F.explode(F.sequence(F.lit(0), nbq - 1)))
         .repartition(n_parts, "_g", "_qb", "_cb")
     )
     fields = {f.name: f for f in queries.schema.fields}
