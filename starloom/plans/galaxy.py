@@ -146,6 +146,27 @@ def name_variant_report(spark: SparkSession, folder: str) -> DataFrame:
     return spelled.filter(F.col("_n") >= 2).select("folded_name", "name", "n_feed_rows", "in_table")
 
 
+def late_feed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: distinct records, those that arrived after the run's day, and the worst delay.
+
+    A record is late when it was fetched on or after midnight following the run's
+    logical date; a run that sampled before its late records arrived loaded from an
+    incomplete batch.
+    """
+    records = G.dedupe_records(read_feed(spark, folder)).select("record_id", "run_id", "fetched_at")
+    runs = read_runs(spark, folder).select("run_id", "logical_date")
+    joined = records.join(runs, "run_id")
+    day_end = F.col("logical_date") + F.expr("INTERVAL 1 DAY")
+    late = F.col("fetched_at") >= day_end
+    delay = F.when(late, F.datediff(F.col("fetched_at"), F.col("logical_date")))
+    per_run = joined.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count(F.when(late, 1)).alias("n_late"),
+        F.max(delay).cast("int").alias("max_delay_days"),
+    )
+    return runs.join(per_run, "run_id").select("run_id", "logical_date", "n_records", "n_late", "max_delay_days")
+
+
 def align_feed_columns(source: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Align a feed-shaped frame to the galaxy table by name: ``(aligned, rejected)``.
 
@@ -352,3 +373,12 @@ x as (select regexp_replace(regexp_replace(lower(nfc_normalize(name)), '^\\s+|\\
 select folded_name, name, n_feed_rows, in_table from x
 qualify count(*) over (partition by folded_name) >= 2
 """
+
+LATE_FEED_RECORDS_SQL = f"""
+select e.run_id, e.logical_date, count(*) as n_records,
+       count(*) filter (where r.fetched_at >= e.logical_date + interval 1 day) as n_late,
+       cast(max(case when r.fetched_at >= e.logical_date + interval 1 day
+                     then datediff('day', e.logical_date, r.fetched_at) end) as integer) as max_delay_days
+from ({_RECORDS}) r join etl_runs e using (run_id)
+group by e.run_id, e.logical_date
+"""

@@ -19,6 +19,7 @@ CASES = [
     (galaxy.threshold_sequence_load, galaxy.THRESHOLD_SEQUENCE_LOAD_SQL),
     (galaxy.ignored_revisions, galaxy.IGNORED_REVISIONS_SQL),
     (galaxy.name_variant_report, galaxy.NAME_VARIANT_REPORT_SQL),
+    (galaxy.late_feed_records, galaxy.LATE_FEED_RECORDS_SQL),
     (vectors.cast_fixed_vector, vectors.CAST_FIXED_VECTOR_SQL),
     (vectors.l2_distance_query, vectors.L2_DISTANCE_SQL),
     (vectors.nearest_k, vectors.NEAREST_K_SQL),
