@@ -229,9 +229,10 @@ class IvfIndex:
         """Top-k for every ``(q_id, q_vec)`` row among the vectors of its nearest cells."""
         if not 1 <= nprobe <= self.n_cells:
             raise ValueError(f"nprobe must be 1..{self.n_cells}")
+        # The block search reads the probed cells twice (sizes, then rows): fix them once.
         probed = self.probes(queries, "q_vec").select(
             "q_id", "q_vec", F.explode(F.slice("cells", 1, nprobe)).alias("cell")
-        )
+        ).checkpoint(eager=True)
         return top_k_blocked(
             probed, self.vectors(), k, payload=payload, group="cell", exclude_self=exclude_self
         ).drop("cell")

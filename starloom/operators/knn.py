@@ -126,8 +126,13 @@ def _block_plan(spark, qs: DataFrame, cs: DataFrame, block_rows: int) -> tuple[l
     twice the cluster's parallelism, blocks are made smaller so that every core has
     work. The per-group counts are small: one row per group.
     """
-    nq = {r["_g"]: r["n"] for r in qs.groupBy("_g").agg(F.count(F.lit(1)).alias("n")).collect()}
-    nc = {r["_g"]: r["n"] for r in cs.groupBy("_g").agg(F.count(F.lit(1)).alias("n")).collect()}
+    sides = (
+        qs.groupBy("_g").agg(F.count(F.lit(1)).alias("n")).withColumn("_side", F.lit("q"))
+        .unionByName(cs.groupBy("_g").agg(F.count(F.lit(1)).alias("n")).withColumn("_side", F.lit("c")))
+        .collect()
+    )
+    nq = {r["_g"]: r["n"] for r in sides if r["_side"] == "q"}
+    nc = {r["_g"]: r["n"] for r in sides if r["_side"] == "c"}
     groups = sorted(set(nq) & set(nc))
     blocks = {g: [math.ceil(nq[g] / block_rows), math.ceil(nc[g] / block_rows)] for g in groups}
     target = 2 * spark.sparkContext.defaultParallelism

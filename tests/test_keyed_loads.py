@@ -12,7 +12,7 @@ from starloom.operators.keyed import UnknownColumn, align_by_name
 from starloom.plans import galaxy as G
 from starloom.schemas import GALAXY_SCHEMA
 
-# The 20 catalogue records of the original ETL exercise: name and distance from the
+# Twenty well-known nearby galaxies: name and distance from the
 # Milky Way. Other columns are filled in by the test.
 GALAXIES = [
     ("Segue 1", 23000), ("Ursa Major II Dwarf", 30000), ("Canis Major Dwarf", 42000),
