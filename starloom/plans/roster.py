@@ -71,10 +71,23 @@ def report_lines(payloads: DataFrame) -> DataFrame:
         lambda p, i: F.struct((i + 1).cast("int").alias("line_no"), R.person_line(p).alias("message")),
     )
     count = F.struct((F.size("people") + 1).cast("int").alias("line_no"), R.count_line(F.col("number")).alias("message"))
-    lines = fb.select("fetch_id", "used_fallback", F.inline(F.concat(persons, F.array(count))))
+    # The outer form keeps Spark from adding a size() filter below the generator,
+    # which would repeat the whole parse; the array is never empty anyway.
+    lines = fb.select("fetch_id", "used_fallback", F.inline_outer(F.concat(persons, F.array(count))))
     return lines.select("fetch_id", "line_no", "message", "used_fallback")
 
 
+def person_rows(fb: DataFrame) -> DataFrame:
+    """One row per listed person: ``fetch_id``, 0-based ``pos`` and the struct ``p``.
+
+    ``posexplode_outer`` plus a filter on the position, rather than ``posexplode``:
+    the plain generator makes Spark add a ``size(people) > 0`` filter below it, which
+    would evaluate the parse a second time.
+    """
+    rows = fb.select("fetch_id", F.posexplode_outer("people").alias("pos", "p"))
+    return rows.filter(F.col("pos").isNotNull()).select("fetch_id", F.col("pos").cast("int").alias("pos"), "p")
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -90,17 +103,15 @@ def fallback_on_error(spark: SparkSession, folder: str) -> DataFrame:
 
 def explode_records(spark: SparkSession, folder: str) -> DataFrame:
     """One row per listed person (after fallback), with its 0-based position."""
-    fb = with_fallback(read_payloads(spark, folder))
-    return fb.select("fetch_id", F.posexplode("people").alias("pos", "p")).select(
-        "fetch_id", F.col("pos").cast("int").alias("pos"), F.col("p.craft").alias("craft"), F.col("p.name").alias("name")
+    return person_rows(with_fallback(read_payloads(spark, folder))).select(
+        "fetch_id", "pos", F.col("p.craft").alias("craft"), F.col("p.name").alias("name")
     )
 
 
 def format_row_message(spark: SparkSession, folder: str) -> DataFrame:
     """The greeting line of every listed person; NULL when name or craft is missing."""
-    fb = with_fallback(read_payloads(spark, folder))
-    return fb.select("fetch_id", F.posexplode("people").alias("pos", "p")).select(
-        "fetch_id", F.col("pos").cast("int").alias("pos"), R.person_line(F.col("p")).alias("message")
+    return person_rows(with_fallback(read_payloads(spark, folder))).select(
+        "fetch_id", "pos", R.person_line(F.col("p")).alias("message")
     )
 
 

@@ -67,3 +67,9 @@ def test_per_name_winner_aggregates_partially(spark):
     rows = to_table_row(feed.filter(F.col("name").isNotNull()), "fetched_at", "record_id")
     text = formatted(table.new_rows(rows, ("fetched_at", "record_id")))
     assert "partial_min_by" in text
+
+
+def test_each_body_is_parsed_once(spark):
+    payloads = roster.read_payloads(spark, data("sf0.001"))
+    for df in (roster.report_lines(payloads), roster.format_row_message(spark, data("sf0.001"))):
+        assert plan_of(df).count("parseJson") == 1
