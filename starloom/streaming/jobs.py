@@ -13,7 +13,7 @@ from starloom.functions.vectors import is_valid_vector, vector_fault
 from starloom.operators import galaxy as G
 from starloom.operators.keyed import KeyedTable
 from starloom.plans.roster import report_lines
-from starloom.plans.vectors import batch_search
+from starloom.plans.vectors import batch_search, read_vectors, valid_rows
 from starloom.session import new_workspace
 from starloom.schemas import (
     EMBEDDING_DIM,
@@ -196,8 +196,6 @@ def run_roster_report_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_search_requests_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream ``search_requests`` from ``folder`` against its stored ``word_vectors``."""
-    from starloom.plans.vectors import read_vectors, valid_rows
-
     work = new_workspace(spark, "search-stream")
     valid = valid_rows(read_vectors(spark, folder))
     source = StreamSource(folder, glob="search_requests.parquet")

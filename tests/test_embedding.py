@@ -59,3 +59,21 @@ def test_search_ranks_each_list_by_distance(spark):
     d = np.sqrt(((vecs - q) ** 2).sum(axis=1))
     expected = [words[i] for i in sorted(range(len(words)), key=lambda i: (d[i], i))[:3]]
     assert [(r["request_id"], r["rank"], r["text"]) for r in got] == [(1, i + 1, w) for i, w in enumerate(expected)]
+
+
+def test_onnx_encoder_path_with_a_tiny_made_up_model(spark):
+    import tempfile
+
+    from starloom.operators.embedding import onnx_encoder_factory
+    from tests import tiny_encoder
+
+    folder = tempfile.mkdtemp(prefix="encoder-")
+    table = tiny_encoder.write(folder)
+    factory = onnx_encoder_factory(model_dir(spark, folder))
+    texts = ["sun", "rocket planet light", "happiness", "unknown words here", "", "sun"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string").repartition(2)
+    got = {r["text"]: np.asarray(r["vec"], dtype=np.float64) for r in df.select("text", embed_column("text", factory).alias("vec")).collect()}
+    for t in texts:
+        assert got[t].shape == (384,)
+        assert np.allclose(got[t], tiny_encoder.expected(table, t), atol=1e-5)
+        assert abs(np.linalg.norm(got[t]) - 1.0) < 1e-5
