@@ -77,3 +77,32 @@ def test_onnx_encoder_path_with_a_tiny_made_up_model(spark):
         assert got[t].shape == (384,)
         assert np.allclose(got[t], tiny_encoder.expected(table, t), atol=1e-5)
         assert abs(np.linalg.norm(got[t]) - 1.0) < 1e-5
+
+
+def test_search_jobs_run_end_to_end_with_the_tiny_model(spark):
+    import tempfile
+
+    from starloom.operators.embedding import onnx_encoder_factory
+    from starloom.plans import search
+    from tests import tiny_encoder
+    from tests.conftest import data
+
+    folder = tempfile.mkdtemp(prefix="encoder-")
+    tiny_encoder.write(folder)
+    factory = onnx_encoder_factory(folder)
+    tables = data("sf0.001")
+    requests = search.read_requests(spark, tables).collect()
+    words = {w for r in requests for w in (r["words"] or []) if w is not None}
+    embedded = search.embed_text(spark, tables, factory).collect()
+    assert sorted(r["text"] for r in embedded) == sorted(words)
+    queries = search.embed_query(spark, tables, factory).collect()
+    ok = {r["request_id"] for r in requests if r["query_word"] is not None and 1 <= len(r["query_word"]) <= 50}
+    assert {r["request_id"] for r in queries} == ok
+    got = search.semantic_search(spark, tables, factory).collect()
+    per_request = {}
+    for r in got:
+        per_request.setdefault(r["request_id"], []).append(r["rank"])
+    for rid, ranks in per_request.items():
+        assert rid in ok and sorted(ranks) == list(range(1, len(ranks) + 1)) and len(ranks) <= 3
+    appended = search.run_embed_and_append(spark, tables, factory)
+    assert appended.count() == sum(1 for r in requests for w in (r["words"] or []) if w is not None)
