@@ -27,7 +27,7 @@ from starloom.session import ship_package
 
 DEFAULT_CELLS = 16
 DEFAULT_NPROBE = 4
-_CHUNK = 256
+_CHUNK_VALUES = 2_000_000  # doubles per difference array (16 MB)
 
 CENTROIDS_SCHEMA = T.StructType(
     [
@@ -44,12 +44,17 @@ class StaleIndex(RuntimeError):
 
 
 def centroid_distances(x: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """Exact Euclidean distances of every row of ``x`` to every centroid."""
+    """Exact Euclidean distances of every row of ``x`` to every centroid.
+
+    Rows are taken in chunks so that the difference array stays near
+    ``_CHUNK_VALUES`` doubles whatever the number of cells.
+    """
     out = np.empty((x.shape[0], centroids.shape[0]))
-    for start in range(0, x.shape[0], _CHUNK):
-        block = x[start : start + _CHUNK]
+    step = max(1, _CHUNK_VALUES // max(1, centroids.shape[0] * centroids.shape[1]))
+    for start in range(0, x.shape[0], step):
+        block = x[start : start + step]
         diff = block[:, None, :] - centroids[None, :, :]
-        out[start : start + _CHUNK] = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+        out[start : start + step] = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
     return out
 
 

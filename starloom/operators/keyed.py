@@ -5,7 +5,8 @@ exactly one partition (or one per run for a backfill) with dynamic partition
 overwrite. Re-running a load rewrites its own partition with the same rows, so a
 retry after a crash, or a deliberate rerun, never doubles anything. Stored rows are
 never updated: a load only adds keys that are not stored yet, found with an anti
-join on the key columns (only those columns are scanned).
+join on the key columns (only those columns are scanned). A table has one
+writer at a time, like the daily job that feeds it.
 """
 
 from __future__ import annotations

@@ -73,3 +73,9 @@ def test_each_body_is_parsed_once(spark):
     payloads = roster.read_payloads(spark, data("sf0.001"))
     for df in (roster.report_lines(payloads), roster.format_row_message(spark, data("sf0.001"))):
         assert plan_of(df).count("parseJson") == 1
+
+
+def test_batch_ranking_keeps_k_rows_per_query_before_the_shuffle(spark):
+    text = plan_of(vectors.knn_graph(spark, data("sf0.001")))
+    assert "WindowGroupLimit" in text and "Partial" in text
+    assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
