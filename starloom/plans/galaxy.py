@@ -205,8 +205,14 @@ class RunOutcome:
     report: DataFrame  # the sorted read-back printed by the run
 
 
-def run_threshold_load(table: KeyedTable, feed: DataFrame, runs: DataFrame, run_id: int | None = None) -> RunOutcome:
-    """One daily run: sample the run's batch, keep rows below its threshold, load new names."""
+def run_threshold_load(
+    table: KeyedTable, feed: DataFrame, runs: DataFrame, run_id: int | None = None, report_path: str | None = None
+) -> RunOutcome:
+    """One daily run: sample the run's batch, keep rows below its threshold, load new names.
+
+    The run ends with the sorted read-back of the whole table; with ``report_path``
+    that report is also written there.
+    """
     table.create_if_absent()
     if run_id is None:
         run_id = runs.agg(F.min("run_id")).first()[0]
@@ -221,7 +227,10 @@ def run_threshold_load(table: KeyedTable, feed: DataFrame, runs: DataFrame, run_
     kept = sampled.filter(F.col("name").isNotNull() & G.below(F.lit(float(threshold))))
     load_feed_rows(table, kept, f"run-{run_id}")
     final = table.read()
-    return RunOutcome(table=final, report=report(final))
+    printed = report(final)
+    if report_path is not None:
+        printed.write.mode("overwrite").parquet(report_path)
+    return RunOutcome(table=final, report=printed)
 
 
 def backfill(table: KeyedTable, feed: DataFrame, runs: DataFrame) -> DataFrame:

@@ -167,3 +167,22 @@ def test_loading_twice_equals_loading_once(spark, rows):
     G.insert_feed(twice, feed, "y")
     assert sorted(once.read().collect()) == sorted(twice.read().collect())
     assert once.read().count() == len({n for n, _ in rows})
+
+
+def test_daily_run_writes_its_report_and_reruns_change_nothing(spark):
+    import datetime as dt
+
+    feed = feed_rows(spark)
+    runs = spark.createDataFrame(
+        [(1, dt.datetime(2026, 9, 1), None, 20, 42)],
+        "run_id bigint, logical_date timestamp_ntz, closeness_threshold double, num_galaxies bigint, sample_seed bigint",
+    )
+    table = fresh_table(spark)
+    report_path = tempfile.mkdtemp(prefix="report-") + "/r"
+    first = G.run_threshold_load(table, feed, runs, report_path=report_path)
+    names = sorted(r["name"] for r in first.table.collect())
+    assert names == sorted(n for n, d in GALAXIES if d < 500000)
+    again = G.run_threshold_load(table, feed, runs)
+    assert sorted(r["name"] for r in again.table.collect()) == names
+    printed = spark.read.parquet(report_path).orderBy("row_no").collect()
+    assert [r["name"] for r in printed] == [n for n, d in GALAXIES if d < 500000]
