@@ -78,9 +78,19 @@ def _exact_top(qv, cv, qids, cids, approx, kk, slack, exclude_self):
     return out_pos, out_dist
 
 
-def _block_search(k: int, exclude_self: bool, q_id: str, q_vec: str, c_id: str, c_vec: str, payload: Sequence[str], out_cols: Sequence[str]):
+def _block_search(
+    k: int,
+    exclude_self: bool,
+    q_id: str,
+    q_vec: str,
+    c_id: str,
+    c_vec: str,
+    payload: Sequence[str],
+    out_cols: Sequence[str],
+    rank_within: str | None = None,
+):
     def empty() -> pd.DataFrame:
-        types = {q_id: "int64", "_g": "int32", c_id: "int64", "distance": "float64"}
+        types = {q_id: "int64", "_g": "int32", c_id: "int64", "distance": "float64", "_w": "int32"}
         return pd.DataFrame({c: pd.Series([], dtype=types.get(c, "object")) for c in out_cols})
 
     def search(key, qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
@@ -98,23 +108,33 @@ def _block_search(k: int, exclude_self: bool, q_id: str, q_vec: str, c_id: str,
         approx = qn[:, None] + cn[None, :] - 2.0 * (qv @ cv.T)
         if exclude_self:
             approx[qids[:, None] == cids[None, :]] = np.inf
-        kk = min(k, len(cids))
         slack = 1e-9 * (1.0 + qn.max() + cn.max())
-        pos, dist = _exact_top(qv, cv, qids, cids, approx, kk, slack, exclude_self)
-        keep = np.isfinite(dist)
-        qi = np.repeat(np.arange(len(qids)), kk)[keep.ravel()]
-        ci = pos.ravel()[keep.ravel()]
-        if qi.size == 0:
-            return empty()
-        out = {
-            q_id: qids[qi].astype(np.int64),
-            "_g": np.full(qi.size, group, dtype=np.int32),
-            c_id: cids[ci].astype(np.int64),
-            "distance": dist.ravel()[keep.ravel()],
-        }
-        for p in payload:
-            out[p] = cdf[p].to_numpy()[ci]
-        return pd.DataFrame(out)[list(out_cols)]
+        if rank_within is None:
+            parts = [(None, np.arange(len(cids)))]
+        else:
+            labels = cdf[rank_within].to_numpy()
+            parts = [(u, np.flatnonzero(labels == u)) for u in np.unique(labels)]
+        frames = []
+        for label, cols in parts:
+            kk = min(k, len(cols))
+            pos, dist = _exact_top(qv, cv[cols], qids, cids[cols], approx[:, cols], kk, slack, exclude_self)
+            keep = np.isfinite(dist)
+            qi = np.repeat(np.arange(len(qids)), kk)[keep.ravel()]
+            ci = cols[pos.ravel()[keep.ravel()]]
+            if qi.size == 0:
+                continue
+            out = {
+                q_id: qids[qi].astype(np.int64),
+                "_g": np.full(qi.size, group, dtype=np.int32),
+                c_id: cids[ci].astype(np.int64),
+                "distance": dist.ravel()[keep.ravel()],
+            }
+            if rank_within is not None:
+                out["_w"] = np.full(qi.size, label, dtype=np.int32)
+            for p in payload:
+                out[p] = cdf[p].to_numpy()[ci]
+            frames.append(pd.DataFrame(out)[list(out_cols)])
+        return pd.concat(frames, ignore_index=True) if frames else empty()
 
     return search
 
@@ -162,6 +182,7 @@ def top_k_blocked(
     exclude_self: bool = False,
     block_rows: int = DEFAULT_BLOCK_ROWS,
     neighbor_col: str | None = None,
+    rank_within: str | None = None,
 ) -> DataFrame:
     """Exact top-k of ``corpus`` for every query row, ranked by (distance, corpus id).
 
@@ -172,6 +193,10 @@ def top_k_blocked(
     (query, group) instead of across groups. ``exclude_self`` skips corpus rows whose
     id equals the query id. The result has ``q_id``, ``rank``, ``c_id`` (or
     ``neighbor_col``), ``distance``, the group column and the payload.
+
+    ``rank_within`` names an int corpus column (such as a vector's index cell):
+    results are then the top-k of each (query, value) pair, computed from the same
+    block products, so queries are not copied once per value.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -179,7 +204,8 @@ def top_k_blocked(
         raise ValueError("query and corpus id columns need different names")
     g = F.col(group) if group else F.lit(0)
     qs = queries.select(F.col(q_id), F.col(q_vec), g.cast("int").alias("_g"))
-    cs = corpus.select(F.col(c_id), F.col(c_vec), *[F.col(p) for p in payload], g.cast("int").alias("_g"))
+    within = [F.col(rank_within).cast("int").alias(rank_within)] if rank_within else []
+    cs = corpus.select(F.col(c_id), F.col(c_vec), *[F.col(p) for p in payload], *within, g.cast("int").alias("_g"))
 
     spark = queries.sparkSession
     plan, n_parts = _block_plan(spark, qs, cs, block_rows)
@@ -209,16 +235,17 @@ def top_k_blocked(
             T.StructField(c_id, cfields[c_id].dataType),
             T.StructField("distance", T.DoubleType()),
             *[T.StructField(p, cfields[p].dataType) for p in payload],
+            *([T.StructField("_w", T.IntegerType())] if rank_within else []),
         ]
     )
     ship_package(queries.sparkSession)
-    search = _block_search(k, exclude_self, q_id, q_vec, c_id, c_vec, payload, out_schema.fieldNames())
+    search = _block_search(k, exclude_self, q_id, q_vec, c_id, c_vec, payload, out_schema.fieldNames(), rank_within)
     partial = (
         q_rep.groupBy("_g", "_qb", "_cb")
         .cogroup(c_rep.groupBy("_g", "_qb", "_cb"))
         .applyInPandas(search, out_schema)
     )
-    keys = [q_id, "_g"] if per_group else [q_id]
+    keys = ([q_id, "_g"] if per_group else [q_id]) + (["_w"] if rank_within else [])
     w = Window.partitionBy(*keys).orderBy(F.col("distance"), F.col(c_id))
     ranked = partial.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     ranked = ranked.withColumn("rank", F.col("rank").cast("int"))
@@ -226,6 +253,8 @@ def top_k_blocked(
         ranked = ranked.withColumnRenamed("_g", group)
     else:
         ranked = ranked.drop("_g")
+    if rank_within:
+        ranked = ranked.withColumnRenamed("_w", rank_within)
     if neighbor_col:
         ranked = ranked.withColumnRenamed(c_id, neighbor_col)
     return ranked

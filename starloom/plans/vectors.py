@@ -284,18 +284,14 @@ def semantic_search_indexed(spark: SparkSession, folder: str, w: str | None = No
 def recall_at_probes(index: IvfIndex, valid: DataFrame, probes: Sequence[int] = RECALL_PROBES, k: int = 3) -> DataFrame:
     """Mean share of each row's exact top-k (itself excluded) found at each probe count.
 
-    Every (query, cell) pair is searched once for its own top-k; the indexed top-k at
-    probe count p is the best k of the query's p nearest cells, and the exact top-k
-    is the best k of all cells.
+    One exact pass over all (query, vector) blocks keeps each query's top-k within
+    every cell; the indexed top-k at probe count p is the best k of the query's p
+    nearest cells, and the exact top-k is the best k of all cells.
     """
     queries = valid.select(F.col("vec_id").alias("q_id"), F.col("vec").alias("q_vec"))
-    # Every later step reads each query's probe order: compute it once.
-    order = index.probes(queries, "q_vec").select("q_id", "q_vec", "cells").checkpoint(eager=True)
-    probed = order.select("q_id", "q_vec", F.posexplode("cells").alias("pos", "cell"))
-    per_cell = top_k_blocked(
-        probed.select("q_id", "q_vec", "cell"), index.vectors(), k, group="cell", per_group=True, exclude_self=True
-    )
-    with_pos = per_cell.join(probed.select("q_id", "cell", "pos"), ["q_id", "cell"])
+    positions = index.probes(queries, "q_vec").select("q_id", F.posexplode("cells").alias("pos", "cell"))
+    per_cell = top_k_blocked(queries, index.vectors(), k, rank_within="cell", exclude_self=True)
+    with_pos = per_cell.join(positions, ["q_id", "cell"])
     limits = F.array(*[F.lit(p) for p in probes])
     scoped = with_pos.withColumn("nprobe", F.explode(limits)).filter(F.col("pos") < F.col("nprobe"))
     w = Window.partitionBy("q_id", "nprobe").orderBy("distance", "vec_id")

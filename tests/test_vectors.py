@@ -187,3 +187,19 @@ def test_exact_duplicates_group_text_and_vector(spark):
     df = spark.createDataFrame(rows, "vec_id bigint, text string, vec array<float>")
     got = sorted(tuple(r) for r in exact_duplicates(df).collect())
     assert got == [(1, "a", 2), (4, None, 2)]
+
+
+def test_top_k_within_each_cell_equals_brute_force(spark):
+    corpus = random_vectors(90, 8, 13, copies=3)
+    cells = {i: i % 4 for i in corpus}
+    cdf = spark.createDataFrame([(i, cells[i], v) for i, v in corpus.items()], "vec_id bigint, cell int, vec array<float>")
+    qdf = cdf.select(F.col("vec_id").alias("q_id"), F.col("vec").alias("q_vec"))
+    got = top_k_blocked(qdf, cdf, 2, rank_within="cell", exclude_self=True, block_rows=20).collect()
+    by = {}
+    for r in got:
+        by.setdefault((r["q_id"], r["cell"]), []).append((r["rank"], r["vec_id"]))
+    for c in range(4):
+        members = {i: v for i, v in corpus.items() if cells[i] == c}
+        expected = brute_top_k(corpus, members, 2, exclude_self=True)
+        for q, ids in expected.items():
+            assert [v for _, v in sorted(by.get((q, c), []))] == ids
