@@ -65,7 +65,9 @@ def ship_package(spark: SparkSession | None = None) -> None:
     """Make this package importable by Python workers, once per Spark application.
 
     Python UDFs refer to their functions by module, so every executor needs the
-    package; it is zipped on the driver and distributed with ``addPyFile``.
+    package. In local mode it is zipped and added with ``addPyFile``. On a cluster
+    it is deployed like any PySpark dependency (``spark-submit --py-files`` or an
+    installed wheel), so nothing is written to a machine-local folder there.
     """
     import os
     import zipfile
@@ -74,7 +76,7 @@ def ship_package(spark: SparkSession | None = None) -> None:
     if spark is None:
         return
     sc = spark.sparkContext
-    if sc.applicationId in _shipped:
+    if sc.applicationId in _shipped or not sc.master.startswith("local"):
         return
     here = os.path.dirname(os.path.abspath(__file__))
     base = os.path.dirname(here)
