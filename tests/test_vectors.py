@@ -203,3 +203,26 @@ def test_top_k_within_each_cell_equals_brute_force(spark):
         expected = brute_top_k(corpus, members, 2, exclude_self=True)
         for q, ids in expected.items():
             assert [v for _, v in sorted(by.get((q, c), []))] == ids
+
+
+def test_approximate_graph_is_exact_on_stored_vectors(spark, duck_small):
+    from starloom.plans import vectors
+    from tests.conftest import data
+    from tests.helpers import assert_matches_sql
+
+    assert_matches_sql(vectors.nearest_k_approx_batch(spark, data("sf0.001")), duck_small, vectors.KNN_GRAPH_SQL)
+
+
+def test_learned_centroids_are_a_fixed_point_on_stored_vectors(spark):
+    from starloom.plans import vectors
+    from tests.conftest import data
+
+    got = vectors.kmeans_centroids(spark, data("sf0.001"), c=4).collect()
+    cents = np.array([r["centroid"] for r in sorted(got, key=lambda r: r["cell"])])
+    rows = vectors.valid_rows(vectors.read_vectors(spark, data("sf0.001"))).collect()
+    x = np.array([r["vec"] for r in rows], dtype=np.float64)
+    d = np.sqrt(((x[:, None, :] - cents[None]) ** 2).sum(-1))
+    assign = np.argmin(d, axis=1)
+    assert [r["n_vectors"] for r in sorted(got, key=lambda r: r["cell"])] == [int((assign == c).sum()) for c in range(4)]
+    for c in range(4):
+        assert (assign == c).any() and np.allclose(x[assign == c].mean(axis=0), cents[c], atol=1e-9)
