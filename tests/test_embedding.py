@@ -6,7 +6,6 @@ import hashlib
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from starloom.operators.embedding import EncoderUnavailable, embed_column, model_dir
 from starloom.plans.search import search_requests

@@ -5,7 +5,6 @@ import os
 import shutil
 import tempfile
 
-from pyspark.sql import functions as F
 
 from starloom.plans import galaxy as G
 from starloom.schemas import FEED_SCHEMA, ROSTER_PAYLOADS_SCHEMA, WORD_VECTORS_SCHEMA

@@ -226,3 +226,15 @@ def test_learned_centroids_are_a_fixed_point_on_stored_vectors(spark):
     assert [r["n_vectors"] for r in sorted(got, key=lambda r: r["cell"])] == [int((assign == c).sum()) for c in range(4)]
     for c in range(4):
         assert (assign == c).any() and np.allclose(x[assign == c].mean(axis=0), cents[c], atol=1e-9)
+
+
+def test_embedding_map_round_trip(spark):
+    from starloom.plans import vectors
+    from tests.conftest import data
+
+    for folder in (data("sf0.001"), data("odd")):
+        packed = vectors.embedding_map(spark, folder)
+        assert all(len(r["entry"]) == 1 for r in packed.collect())
+        back = sorted(tuple(r) for r in vectors.unpack_embedding_map(packed).collect())
+        stored = vectors.read_vectors(spark, folder).filter("text is not null and vec is not null")
+        assert back == sorted(tuple(r) for r in stored.select("vec_id", "text", "vec").collect())
