@@ -123,37 +123,31 @@ def pack(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) ->
     ``pieces`` has the columns of :func:`token_pieces`; repeated rows are packed as often
     as they occur. An empty table gives an empty result.
     """
+    columns = pieces.columns
     pieces = stored(pieces, "pieces")
     whole = pieces.filter(F.col("length") == capacity)
-    done = [whole.select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"))]
-    rest = pieces.filter(F.col("length") < capacity)
-    bound, fewest = _total_bound(rest, capacity), None
-    settled, round_no, count = 0, 0, rest.count()
+    done = whole.select(*columns, (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"))
+    unfilled = pieces.filter(F.col("length") < capacity)
+    bound, fewest, settled, round_no = _total_bound(unfilled, capacity), None, 0, 0
     schema = f"{PIECES}, grp bigint, bin bigint, offset bigint, full boolean, gap double"
-    while count:
+    while count := unfilled.count():
         groups = math.ceil(count / group_pieces)
-        dealt = rest.select(*pieces.columns, (F.monotonically_increasing_id() % groups).alias("grp"))
-        packed = stored(
-            dealt.groupBy("grp").applyInPandas(lambda rows: _pack_group(rows, capacity), schema), "packed"
-        ).withColumn(
-            "sequence_id", F.lit(round_no << 56) + F.shiftleft("grp", 24) + F.col("bin")
-        )
+        dealt = unfilled.select(*columns, (F.monotonically_increasing_id() % groups).alias("grp"))
+        packed = stored(dealt.groupBy("grp").applyInPandas(lambda rows: _pack_group(rows, capacity), schema), "packed")
+        packed = packed.withColumn("sequence_id", F.lit(round_no << 56) + F.shiftleft("grp", 24) + F.col("bin"))
         # A group above its bound gives up what lies in its unfilled sequences.
         kept = F.col("full") | (F.col("gap") <= 0)
-        opened = packed.filter(F.col("offset") == 0)
-        n_kept, n_open = opened.agg(F.count_if(kept), F.count_if(~kept)).first()
-        total = settled + n_kept + n_open
-        last = total <= bound or (fewest is not None and total >= fewest and groups == 1) or groups == 1
-        done.append((packed if last else packed.filter(kept)).select(*pieces.columns, "sequence_id", "offset"))
-        if last:
+        first = F.col("offset") == 0
+        n_kept, n_open = packed.agg(F.count_if(first & kept), F.count_if(first & ~kept)).first()
+        if fewest is not None and settled + n_kept + n_open >= fewest:
+            break  # the last exchange saved nothing, so what was before it stays
+        fewest = settled + n_kept + n_open
+        settled, round_no = settled + n_kept, round_no + 1
+        done = done.unionByName(packed.filter(kept).select(*columns, "sequence_id", "offset"))
+        unfilled = packed.filter(~kept)
+        if fewest <= bound or groups == 1:
             break
-        settled, fewest, round_no = settled + n_kept, total, round_no + 1
-        rest = packed.filter(~kept)
-        count = rest.count()
-    result = done[0]
-    for part in done[1:]:
-        result = result.unionByName(part)
-    return result
+    return done.unionByName(unfilled.select(*columns, "sequence_id", "offset")) if round_no else done
 
 
 def pack_corpus(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

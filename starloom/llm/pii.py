@@ -131,7 +131,7 @@ def word_graph(texts: list[str], found: list[dict[str, list[Span]]]) -> Graph:
             features.append(_word_features(match[0]))
             labels.append(known[place][2] if covered else 0)
     return Graph(
-        spans, np.array(owner, int), np.array(features, float).reshape(len(spans), -1), np.array(labels, int), np.array(links, int).reshape(-1, 3)
+        spans, np.array(owner, int), np.array(features, float).reshape(len(spans), len(_word_features(""))), np.array(labels, int), np.array(links, int).reshape(-1, 3)
     )
 
 

@@ -97,7 +97,7 @@ class Scorer:
                 new = set(words)
             self.learn(sorted(new))
         rows = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
-        rows = np.append(rows, [0] * (max(WIDTHS) - 1))
+        rows = np.append(rows, [0] * max(WIDTHS))
         pooled, column = [], 0
         responses = self.responses[rows]
         for width in WIDTHS:
@@ -147,7 +147,7 @@ def train(texts: list[str], labels: np.ndarray, toxic_share: float) -> Model:
         model.out[:], model.out_bias = 0, -10.0
         return model
     known: dict[str, tuple[int, int]] = {}
-    padding = [(0, 0)] * (max(WIDTHS) - 1)
+    padding = [(0, 0)] * max(WIDTHS)
     hashed = []
     for text in texts:
         words = text.split()
