@@ -238,11 +238,14 @@ def mask(text: str, kinds: dict[str, list[Span]]) -> str:
 def train(docs: DataFrame) -> Field:
     """Fit the field on a bounded sample of ``docs`` (text) with digits or at signs.
 
-    The sample is the TRAINING_DOCUMENTS texts with the smallest hashes.
+    The sample is the TRAINING_DOCUMENTS different texts with the smallest hashes; only
+    hashes are compared, so the driver program receives no other texts.
     """
-    having = docs.select("text").filter(F.col("text").rlike("[0-9@]"))
-    sample = having.orderBy(F.xxhash64("text"), "text").limit(TRAINING_DOCUMENTS)
-    return fit_field([r.text for r in sample.collect()])
+    having = docs.select("text", F.xxhash64("text").alias("hash")).filter(F.col("text").rlike("[0-9@]"))
+    hashes = having.select("hash").distinct().orderBy("hash").limit(TRAINING_DOCUMENTS)
+    last = hashes.agg(F.max("hash")).first()[0]
+    sample = having.filter(F.col("hash") <= last).distinct().orderBy("hash", "text") if last is not None else None
+    return fit_field([r.text for r in sample.collect()] if sample else [])
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
