@@ -21,22 +21,17 @@ from starloom.operators.ivf import assign_column
 def _initial(valid: DataFrame, c: int, id_col: str, vec_col: str) -> np.ndarray:
     """The first c distinct vectors by id: distinct starts keep every cell non-empty.
 
-    The first rows by id are read with a top-n (never the whole table); only when
-    copies crowd them out is the search widened.
+    Copies are merged before the top-n, so c rows are collected however many there are.
     """
-    take = 4 * c
-    while True:
-        rows = valid.orderBy(id_col).select(vec_col).limit(take).collect()
-        seen: list[tuple] = []
-        for r in rows:
-            vec = tuple(r[vec_col])
-            if vec not in seen:
-                seen.append(vec)
-            if len(seen) == c:
-                return np.array(seen, dtype=np.float64)
-        if len(rows) < take:
-            raise ValueError(f"only {len(seen)} distinct vectors for {c} cells")
-        take *= 4
+    firsts = valid.groupBy(vec_col).agg(F.min(id_col).alias("_first")).orderBy("_first").limit(c)
+    rows = firsts.collect()
+    if len(rows) < c:
+        raise ValueError(f"only {len(rows)} distinct vectors for {c} cells")
+    return np.array([r[vec_col] for r in rows], dtype=np.float64)
+
+
+class NotSettled(RuntimeError):
+    """K-means still moved its centroids after the allowed iterations."""
 
 
 def _means(assigned: DataFrame, vec_col: str) -> dict[int, tuple[np.ndarray, int]]:
@@ -56,7 +51,8 @@ def kmeans(
 ) -> tuple[np.ndarray, int]:
     """Centroids at a fixed point of Lloyd's iteration, and the iterations used.
 
-    A cell that empties is re-seeded with the row farthest from its centroid.
+    A cell that empties is re-seeded with the row farthest from its centroid. Raises
+    ``NotSettled`` when ``max_iter`` iterations don't reach a fixed point.
     """
     data = valid.select(id_col, vec_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -77,7 +73,7 @@ def kmeans(
             cents = new
             if not empty and moved <= tol:
                 return cents, it
-        return cents, max_iter
+        raise NotSettled(f"centroids still moved by {moved:.3g} after {max_iter} iterations")
     finally:
         data.unpersist()
 
