@@ -33,9 +33,16 @@ OK = "ok"
 
 
 def parse_body(body: str | Column = "body") -> Column:
-    """The body as a VARIANT, NULL when it is NULL or not valid JSON."""
+    """The body as a VARIANT, NULL when it is NULL or anything but one JSON value.
+
+    The parser ignores text after a value. The body is therefore parsed as the first of
+    two list items, and counts only if the second, its own digest, is found in its place.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(b)
+    digest = F.md5(b)
+    parsed = F.try_parse_json(F.concat(F.lit("["), b, F.lit(',"'), digest, F.lit('"]')))
+    whole = F.filter(F.array(parsed), lambda v: F.try_variant_get(v, "$[1]", "string") == digest)
+    return F.try_variant_get(F.get(whole, F.lit(0)), "$[0]", "variant")
 
 
 def _type_of(v: Column, path: str) -> Column:

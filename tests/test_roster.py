@@ -6,6 +6,7 @@ job's fixed default.
 
 import datetime as dt
 
+from starloom.functions.roster import is_object, parse_body
 from starloom.plans.roster import parse, report_lines, with_fallback
 from starloom.schemas import ROSTER_PAYLOADS_SCHEMA
 
@@ -74,3 +75,12 @@ def test_reported_number_is_kept(spark):
     df = payloads(spark, [(200, '{"number": 5, "people": [{"craft": "K", "name": "N"}]}')])
     row = with_fallback(df).collect()[0]
     assert row["number"] == 5 and len(row["people"]) == 1 and row["used_fallback"] is False
+
+
+def test_only_a_whole_json_object_counts(spark):
+    # Bodies made up for the test, most of them broken on purpose.
+    good = '{"number": 1, "people": []}'
+    bodies = [good, f" {good}\n", f"{good} trailing", f"{good}}}", f"{good}] x", f"{good}, {good}", f"{good},0] x", f"[{good}]", "", None, "7"]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "i int, body string")
+    got = rows.select("i", is_object(parse_body("body")).alias("ok")).collect()
+    assert [r.i for r in got if r.ok] == [0, 1]
