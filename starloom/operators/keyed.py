@@ -111,33 +111,32 @@ class KeyedTable:
         """Every stored row, table columns only."""
         return self._scan().select(*self.schema.fieldNames())
 
-    def stored_keys(self, excluding_load: str | None = None) -> DataFrame:
-        scan = self._scan()
-        if excluding_load is not None:
-            scan = scan.filter(F.col(LOAD_COL) != excluding_load)
-        return scan.select(*self.key)
-
-    def write_loads(self, rows: DataFrame, path: str | None = None) -> None:
-        """Write rows carrying a ``load_id`` column, replacing only those loads' partitions."""
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(LOAD_COL)
-            .parquet(path or self.path)
-        )
+    def stored_keys(self) -> DataFrame:
+        return self._scan().select(*self.key)
 
-    def write_load(self, rows: DataFrame, load_id: str, path: str | None = None) -> None:
-        self.write_loads(rows.withColumn(LOAD_COL, F.lit(load_id)), path)
+    def append_loads(self, rows: DataFrame, path: str | None = None) -> None:
+        """Append rows carrying a ``load_id`` column; nothing stored before is touched."""
+        rows.write.mode("append").partitionBy(LOAD_COL).parquet(path or self.path)
 
-    def quarantine(self, rejected: DataFrame, load_id: str) -> None:
-        """Keep rejected rows aside, one partition per load, so reruns do not double them."""
-        self.write_load(rejected, load_id, self.quarantine_path)
+    def quarantine(self, rejected: DataFrame) -> None:
+        """Keep rejected rows (with their ``load_id``) aside; a row that a load has there already is not doubled."""
+        schema = T.StructType([f for f in rejected.schema.fields if f.name != LOAD_COL])
+        try:
+            old = self.read_quarantine(schema)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+        else:
+            old = old.distinct().alias("old")
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in rejected.columns]
+            rejected = rejected.alias("new").join(old, same, "left_anti")
+        self.append_loads(rejected, self.quarantine_path)
 
     def read_quarantine(self, schema: T.StructType) -> DataFrame:
         stored = T.StructType(list(schema.fields) + [T.StructField(LOAD_COL, T.StringType())])
         return self.spark.read.schema(stored).parquet(self.quarantine_path)
 
-    def new_rows(self, source: DataFrame, order: Sequence[str], load_id: str | None = None) -> DataFrame:
+    def new_rows(self, source: DataFrame, order: Sequence[str]) -> DataFrame:
         """One row per key absent from the table: the first row of each key in ``order``.
 
         ``min_by`` is a partial aggregate, so a key holding a large share of the rows is
@@ -148,21 +147,21 @@ class KeyedTable:
             F.min_by(F.struct(*cols), F.struct(*[F.col(c) for c in order])).alias("_row")
         )
         winners = first.select("_row.*")
-        return winners.join(self.stored_keys(excluding_load=load_id), list(self.key), "left_anti")
+        return winners.join(self.stored_keys(), list(self.key), "left_anti")
 
     def insert_or_ignore(self, source: DataFrame, load_id: str, order: Sequence[str]) -> DataFrame:
         """Append the first row of every new key as load ``load_id``; stored rows win.
 
-        ``source`` must be aligned to the table (no NULL keys). Rerunning the same
-        load recomputes the same rows against the table without its own partition and
-        rewrites that partition, so it changes nothing.
+        ``source`` must be aligned to the table (no NULL keys). Keys are compared with the
+        whole table, this load's earlier rows included, so running a load again keeps
+        what it stored and adds only what is new.
         """
         # The new rows are computed from the table itself; a checkpoint fixes them
-        # before the same folder is written (Spark refuses to overwrite a path it reads).
-        fresh = self.new_rows(source, order, load_id).checkpoint(eager=True)
-        self.write_load(fresh, load_id)
-        return self._scan().filter(F.col(LOAD_COL) == load_id).select(*self.schema.fieldNames())
+        # before the table changes.
+        fresh = self.new_rows(source, order).checkpoint(eager=True)
+        self.append_loads(fresh.withColumn(LOAD_COL, F.lit(load_id)))
+        return fresh
 
     def seed_from(self, rows: DataFrame, load_id: str = "seed") -> None:
         """Store existing rows as one load, e.g. a table moved from another system."""
-        self.write_load(rows.select(*self.schema.fieldNames()), load_id)
+        self.append_loads(rows.select(*self.schema.fieldNames(), F.lit(load_id).alias(LOAD_COL)))

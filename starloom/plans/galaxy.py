@@ -182,7 +182,7 @@ def load_feed_rows(table: KeyedTable, rows: DataFrame, load_id: str) -> DataFram
     carry = ("record_id", "run_id", "fetched_at")
     source = rows.select(*GALAXY_SCHEMA.fieldNames(), *carry)
     aligned, rejected = align_by_name(source, GALAXY_SCHEMA, key=GALAXY_KEY, carry=carry)
-    table.quarantine(rejected.select("record_id", "run_id", "name", "reason"), load_id)
+    table.quarantine(rejected.select("record_id", "run_id", "name", "reason", F.lit(load_id).alias("load_id")))
     return table.insert_or_ignore(aligned, load_id, order=G.ARRIVAL_ORDER)
 
 
@@ -236,16 +236,16 @@ def run_threshold_load(
 def backfill(table: KeyedTable, feed: DataFrame, runs: DataFrame) -> DataFrame:
     """Apply every run in run order and return the final table.
 
-    Each run's inserts are one keyed append into that run's own load partition,
-    written together in one job; a rerun rewrites the same partitions unchanged.
+    All runs' inserts are appended together in one job, each under its run's load id.
+    Names that the table holds are left alone, so a rerun adds only what arrived since.
     """
     table.create_if_absent()
     plan = G.plan_runs(feed, runs, table.read().select("name"))
     load = F.concat(F.lit("run-"), F.col("run_id").cast("string"))
     rejected = plan.rejected.select("record_id", "run_id", "name", "reason")
-    table.write_loads(rejected.withColumn("load_id", load), table.quarantine_path)
+    table.quarantine(rejected.withColumn("load_id", load))
     inserted = plan.inserted.withColumn("load_id", load).drop("run_id").checkpoint(eager=True)
-    table.write_loads(inserted)
+    table.append_loads(inserted)
     return table.read()
 
 

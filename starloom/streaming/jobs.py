@@ -30,10 +30,15 @@ BATCH_COL = "batch_id"
 
 @dataclass
 class StreamSource:
-    """A folder of arriving Parquet files, optionally narrowed by a file-name glob."""
+    """Arriving Parquet files: those of a folder, or of one table in it.
+
+    ``glob`` narrows the files by name. ``table`` names a dataset ``<folder>/<table>.parquet``,
+    which may be a single file or a folder of part files.
+    """
 
     folder: str
     glob: str | None = None
+    table: str | None = None
     max_files_per_trigger: int | None = None
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -42,6 +47,8 @@ class StreamSource:
             reader = reader.option("pathGlobFilter", self.glob)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
+        if self.table:  # a pattern, since a stream can't be given the path of a single file
+            return reader.parquet(f"{self.folder.rstrip('/')}/{self.table}.parque[t]")
         return reader.parquet(self.folder)
 
 
@@ -52,15 +59,15 @@ def _run(writer, name: str) -> None:
         raise query.exception()
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch as its own partition; a replay rewrites the same partition."""
-    (
-        df.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COL)
-        .parquet(path)
-    )
+def append_batch(df: DataFrame, path: str, batch_id: int, key: str) -> None:
+    """Append the rows of a micro-batch whose ``key`` isn't stored yet.
+
+    A replayed batch therefore adds nothing, and a stream that starts anew under another
+    checkpoint keeps what earlier ones stored.
+    """
+    stored = read_batches(df.sparkSession, path, T.StructType([df.schema[key]]))
+    fresh = df.join(stored.distinct(), key, "left_anti").select(*df.columns)
+    fresh.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("bigint")).write.mode("append").partitionBy(BATCH_COL).parquet(path)
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -82,7 +89,7 @@ def galaxy_load_batch(table: KeyedTable, threshold: float):
 
     The stored table is the only key state: each micro-batch inserts, as load
     ``batch-<id>``, the first qualifying row (by fetched_at, record_id) of every name
-    the table does not hold. A replayed batch id rewrites its own load unchanged.
+    the table does not hold, so a replayed batch adds nothing.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -142,7 +149,7 @@ def search_requests_stream(
     """Answer arriving search requests against a fixed vector table, once per request."""
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch_search(batch, valid_vectors, k), out, batch_id)
+        append_batch(batch_search(batch, valid_vectors, k), out, batch_id, "request_id")
 
     requests = source.read(spark, SEARCH_REQUESTS_SCHEMA)
     _run(requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(answer), "search_requests_stream")
@@ -174,8 +181,8 @@ def vector_append_stream(
             bad = batch.filter(~is_valid_vector("vec", dim)).select(
                 "vec_id", "text", vector_fault("vec", dim).alias("reason")
             )
-            write_batch_partition(good, table, batch_id)
-            write_batch_partition(bad, quarantine, batch_id)
+            append_batch(good, table, batch_id, "vec_id")
+            append_batch(bad, quarantine, batch_id, "vec_id")
         finally:
             batch.unpersist()
 
@@ -190,7 +197,7 @@ def vector_append_stream(
 def run_roster_report_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream ``roster_payloads`` from ``folder`` into a report-lines folder."""
     work = new_workspace(spark, "roster-report-stream")
-    source = StreamSource(folder, glob="roster_payloads.parquet")
+    source = StreamSource(folder, table="roster_payloads")
     return roster_report_stream(spark, source, f"{work}/lines", f"{work}/checkpoint")
 
 
@@ -198,14 +205,14 @@ def run_search_requests_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream ``search_requests`` from ``folder`` against its stored ``word_vectors``."""
     work = new_workspace(spark, "search-stream")
     valid = valid_rows(read_vectors(spark, folder))
-    source = StreamSource(folder, glob="search_requests.parquet")
+    source = StreamSource(folder, table="search_requests")
     return search_requests_stream(spark, source, valid, f"{work}/answers", f"{work}/checkpoint")
 
 
 def run_vector_append_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream ``word_vectors`` from ``folder`` into a validated vector table."""
     work = new_workspace(spark, "vector-stream")
-    source = StreamSource(folder, glob="word_vectors.parquet")
+    source = StreamSource(folder, table="word_vectors")
     return vector_append_stream(spark, source, f"{work}/table", f"{work}/quarantine", f"{work}/checkpoint")
 
 

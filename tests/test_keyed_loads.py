@@ -12,15 +12,13 @@ from starloom.operators.keyed import UnknownColumn, align_by_name
 from starloom.plans import galaxy as G
 from starloom.schemas import GALAXY_SCHEMA
 
-# Twenty well-known nearby galaxies: name and distance from the
-# Milky Way. Other columns are filled in by the test.
+# Invented galaxies: name and distance from the Milky Way. The tests fill in other columns.
 GALAXIES = [
-    ("Segue 1", 23000), ("Ursa Major II Dwarf", 30000), ("Canis Major Dwarf", 42000),
-    ("Sagittarius Dwarf Spheroidal", 70000), ("Large Magellanic Cloud", 163000), ("Bootes I", 197000),
-    ("Small Magellanic Cloud", 200000), ("Ursa Minor Dwarf", 225000), ("Draco Dwarf", 260000),
-    ("Sculptor Dwarf", 290000), ("Carina Dwarf", 330000), ("Fornax Dwarf", 460000),
-    ("Hercules Dwarf", 550000), ("Leo II", 690000), ("LGS 3", 770000), ("Leo I", 820000),
-    ("Phoenix Dwarf", 1440000), ("Barnard's Galaxy", 1600000), ("IC 10", 2200000), ("Andromeda Galaxy", 2540000),
+    ("Aldra Dwarf", 20000), ("Bremis Cloud", 35000), ("Corvane Dwarf", 50000), ("Delmara I", 80000),
+    ("Esker Cloud", 110000), ("Fenwick Dwarf", 190000), ("Galden II", 200000), ("Hestral Dwarf", 230000),
+    ("Ildemar", 270000), ("Jorun Dwarf", 310000), ("Kestry III", 370000), ("Lomand Dwarf", 480000),
+    ("Mirvane", 560000), ("Nostra Cloud", 680000), ("Ormeth Spiral", 790000), ("Pellan Dwarf", 900000),
+    ("Quorin", 1200000), ("Rastel Spiral", 1700000), ("Selvane", 2100000), ("Tormund Spiral", 2600000),
 ]
 
 FEED_COLS = "record_id bigint, run_id bigint, fetched_at timestamp_ntz, name string, distance_from_milkyway bigint, distance_from_solarsystem bigint, type_of_galaxy string, characteristics string"
@@ -31,7 +29,7 @@ def feed_rows(spark):
 
     t0 = dt.datetime(2026, 9, 1)
     rows = [
-        (i, 1, t0 + dt.timedelta(minutes=i), name, d, d if name != "Canis Major Dwarf" else 25000, "Dwarf", f"record {i}")
+        (i, 1, t0 + dt.timedelta(minutes=i), name, d, d if name != "Corvane Dwarf" else 25000, "Dwarf", f"record {i}")
         for i, (name, d) in enumerate(GALAXIES)
     ]
     return spark.createDataFrame(rows, FEED_COLS)
@@ -186,3 +184,37 @@ def test_daily_run_writes_its_report_and_reruns_change_nothing(spark):
     assert sorted(r["name"] for r in again.table.collect()) == names
     printed = spark.read.parquet(report_path).orderBy("row_no").collect()
     assert [r["name"] for r in printed] == [n for n, d in GALAXIES if d < 500000]
+
+
+def named(spark, *names, first_id=0):
+    """Feed records of the given names, all near enough to load."""
+    import datetime as dt
+
+    at = dt.datetime(2026, 9, 1)
+    return spark.createDataFrame([(first_id + i, 1, at, n, 1000, 1000, "Dwarf", f"record {first_id + i}") for i, n in enumerate(names)], FEED_COLS)
+
+
+def names_in(table):
+    return sorted(r.name for r in table.read().select("name").collect())
+
+
+def test_a_load_keeps_what_the_same_load_stored_before(spark):
+    table = fresh_table(spark)
+    table.create_if_absent()
+    G.insert_feed(table, named(spark, "A", "B"))
+    G.insert_feed(table, named(spark, "B", "C", first_id=10))
+    assert names_in(table) == ["A", "B", "C"]
+    G.insert_feed(table, named(spark, "B", "C", first_id=10))
+    assert names_in(table) == ["A", "B", "C"]
+    assert table.read().filter("name = 'B'").first().characteristics == "record 1"
+
+
+def test_runs_and_backfills_keep_rows_when_late_records_arrive(spark):
+    runs = spark.createDataFrame([(1, 500000.0, 2, 7)], "run_id bigint, closeness_threshold double, num_galaxies bigint, sample_seed bigint")
+    runs = runs.withColumn("logical_date", F.expr("timestamp_ntz'2026-09-01'"))
+    early = named(spark, "A", "B")
+    late = early.unionByName(named(spark, *(f"L{i}" for i in range(30)), first_id=100))
+    table = fresh_table(spark)
+    for feed in (early, late, late):
+        G.backfill(table, feed, runs)
+        assert {"A", "B"} <= set(names_in(table)) and len(names_in(table)) <= 4

@@ -5,7 +5,6 @@ import os
 import shutil
 import tempfile
 
-
 from starloom.plans import galaxy as G
 from starloom.schemas import FEED_SCHEMA, ROSTER_PAYLOADS_SCHEMA, WORD_VECTORS_SCHEMA
 from starloom.streaming.jobs import (
@@ -15,6 +14,9 @@ from starloom.streaming.jobs import (
     roster_report_stream,
     vector_append_stream,
 )
+from starloom.streaming import jobs
+from tests.conftest import data
+from tests.helpers import spark_rows
 
 T0 = dt.datetime(2026, 9, 1)
 
@@ -84,3 +86,22 @@ def test_vector_stream_quarantines_invalid_rows(spark):
     assert sorted((r["vec_id"], r["reason"]) for r in q) == [(2, "null_vector"), (3, "wrong_length"), (4, "null_element")]
     again = vector_append_stream(spark, StreamSource(src), f"{work}/t", f"{work}/q", f"{work}/ck")
     assert again.count() == 2
+
+
+def test_streams_read_tables_of_several_files(spark, tmp_path):
+    folder = data("sf0.001")
+    for name in ("word_vectors", "search_requests", "roster_payloads"):
+        spark.read.parquet(f"{folder}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for run in (jobs.run_vector_append_stream, jobs.run_search_requests_stream, jobs.run_roster_report_stream):
+        assert spark_rows(run(spark, str(tmp_path))) == spark_rows(run(spark, folder))
+
+
+def test_streams_keep_rows_under_a_new_checkpoint(spark, tmp_path):
+    vectors = spark.read.parquet(f"{data('sf0.001')}/word_vectors.parquet")
+    sizes = []
+    for i, part in enumerate((vectors.filter("vec_id % 2 = 0"), vectors.filter("vec_id % 2 = 1"), vectors)):
+        part.write.parquet(f"{tmp_path}/in{i}/word_vectors.parquet")
+        source = jobs.StreamSource(f"{tmp_path}/in{i}", table="word_vectors")
+        stored = jobs.vector_append_stream(spark, source, f"{tmp_path}/table", f"{tmp_path}/bad", f"{tmp_path}/checkpoint{i}")
+        sizes.append(stored.count())
+    assert 0 < sizes[0] < sizes[1] == sizes[2] == jobs.run_vector_append_stream(spark, data("sf0.001")).count()
