@@ -27,6 +27,8 @@ from starloom.functions.vectors import l2_distance, vector_literal
 from starloom.session import ship_package
 
 DEFAULT_BLOCK_ROWS = 2048
+# Pairs of blocks that one task compares when there are many.
+PAIRS_PER_TASK = 16
 
 
 def nearest_to_vector(
@@ -164,7 +166,8 @@ def _block_plan(spark, qs: DataFrame, cs: DataFrame, block_rows: int) -> tuple[l
             blocks[g] = [min(nq[g], math.ceil(a * grow)), min(nc[g], math.ceil(b * grow))]
         pairs = sum(a * b for a, b in blocks.values())
     plan = [(int(g), int(a), int(b)) for g, (a, b) in blocks.items()]
-    return plan, max(1, min(pairs, 4 * target))
+    # One task for each pair of blocks at first, then up to PAIRS_PER_TASK, however many there are.
+    return plan, max(1, min(pairs, 4 * target), pairs // PAIRS_PER_TASK)
 
 
 def top_k_blocked(

@@ -62,16 +62,17 @@ class VectorTable:
         """Replace the table with the valid rows of ``source``; quarantine the others.
 
         One bulk write with mode ``overwrite`` discards everything stored before,
-        appended batches included. A new build id invalidates indexes on the old table.
+        appended batches included. A new build id invalidates indexes on the old table
+        first, so none passes as current if the rebuild stops halfway.
         """
+        build = new_build_id()
+        self.spark.createDataFrame([(build,)], BUILD_SCHEMA).coalesce(1).write.mode("overwrite").parquet(self.build_path)
         valid = source.filter(is_valid_vector("vec", dim)).select(
             "vec_id", "text", F.col("vec").cast("array<float>").alias("vec"), F.lit(REBUILD_BATCH).alias(BATCH_COL)
         )
         valid.write.mode("overwrite").partitionBy(BATCH_COL).parquet(self.path)
         bad = source.filter(~is_valid_vector("vec", dim)).select("vec_id", "text", vector_fault("vec", dim).alias("reason"))
         bad.write.mode("overwrite").parquet(self.quarantine_path)
-        build = new_build_id()
-        self.spark.createDataFrame([(build,)], BUILD_SCHEMA).coalesce(1).write.mode("overwrite").parquet(self.build_path)
         return self.read()
 
     def read_quarantine(self) -> DataFrame:
