@@ -2,9 +2,8 @@
 
 The table is a Parquet folder of ``(vec_id, text, vec)`` partitioned by ``batch_id``.
 A rebuild replaces the whole folder in one bulk write and records a new build id,
-which makes any index built on the old contents stale. An append writes one batch
-partition with dynamic partition overwrite, so retrying a batch rewrites that
-partition instead of adding its rows again.
+which makes any index built on the old contents stale. An append adds only ids that
+the table doesn't hold, so retrying a batch adds nothing.
 """
 
 from __future__ import annotations
@@ -79,14 +78,23 @@ class VectorTable:
         return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.quarantine_path)
 
     def append(self, batch: DataFrame, batch_id: str, dim: int = EMBEDDING_DIM) -> DataFrame:
-        """Append a batch of valid ``(vec_id, text, vec)`` rows in one write; retry-safe."""
+        """Append a batch of valid ``(vec_id, text, vec)`` rows in one write.
+
+        Ids that are stored already are left out, so a retry adds nothing and another
+        batch under the same ``batch_id`` replaces nothing.
+        """
         if batch_id == REBUILD_BATCH:
             raise ValueError(f"batch id {REBUILD_BATCH!r} is reserved for rebuilds")
         invalid = batch.filter(~is_valid_vector("vec", dim)).limit(1).count()
         if invalid:
             raise ValueError("batch holds invalid vectors; check them with cast_fixed_vector first")
         rows = batch.select("vec_id", "text", F.col("vec").cast("array<float>").alias("vec"), F.lit(batch_id).alias(BATCH_COL))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL).parquet(self.path)
+        try:
+            rows = rows.join(self.read().select("vec_id").distinct(), "vec_id", "left_anti")
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+        rows.write.mode("append").partitionBy(BATCH_COL).parquet(self.path)
         return self.read()
 
     def open_index(self, path: str) -> IvfIndex:

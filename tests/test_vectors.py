@@ -159,8 +159,9 @@ def test_retried_append_is_not_doubled(spark):
     cdf = spark.createDataFrame([(i, f"w{i}", v) for i, v in corpus.items()], "vec_id bigint, text string, vec array<float>")
     table = VectorTable(spark, tempfile.mkdtemp(prefix="vt-") + "/vectors")
     table.rebuild(cdf.filter("vec_id < 10"))
-    table.append(cdf.filter("vec_id >= 10"), "b1")
-    table.append(cdf.filter("vec_id >= 10"), "b1")
+    table.append(cdf.filter("vec_id between 10 and 14"), "b1")
+    table.append(cdf.filter("vec_id between 10 and 14"), "b1")
+    table.append(cdf.filter("vec_id >= 12"), "b1")  # another batch under a used id
     assert sorted(r["vec_id"] for r in table.read().collect()) == list(range(20))
 
 
