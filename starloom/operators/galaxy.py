@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.operators.keyed import OUT_OF_RANGE, REASON_COL, fits
-from starloom.operators.ordering import sample_exact_n_per_group
+from starloom.operators.ordering import sample_exact_n_per_group, with_row_number
+from starloom.operators.periods import with_neighbour
 from starloom.schemas import GALAXY_SCHEMA
 
 # Threshold, in light years, used when a run does not set one.
@@ -175,6 +176,33 @@ def revisions(feed: DataFrame, stored: DataFrame) -> DataFrame:
     return out.filter(F.size("changed") > 0)
 
 
+def version_history(feed: DataFrame) -> DataFrame:
+    """Per name, one row for each period in which its values stayed the same.
+
+    Records are taken by arrival, one per record id; null names are left out. A version
+    starts with the name's first record and wherever a value differs from the record
+    before (NULL equals NULL), and ends where the next one starts. Records are compared
+    by their global position, so no task holds all records of one name.
+    """
+    values = [c for c in GALAXY_SCHEMA.fieldNames() if c != "name"]
+    records = dedupe_records(feed.filter(F.col("name").isNotNull())).select("name", *values, *ARRIVAL_ORDER)
+    placed = with_row_number(records, [F.col(c) for c in ("name", *ARRIVAL_ORDER)], "_at", "bigint")
+    compared = with_neighbour(placed, "_at", ["name", *values], "_before")
+    starts = compared.filter(~F.struct("name", *values).eqNullSafe(F.col("_before"))).drop("_before")
+    starts = with_row_number(starts, [F.col("_at")], "_start", "bigint")
+    bounded = with_neighbour(starts, "_start", ["name", "_at", "fetched_at"], "_next", after=True)
+    first = starts.groupBy("name").agg(F.min("_start").alias("_first"))
+    n_records = F.coalesce(F.col("_next._at"), F.lit(placed.count() + 1)) - F.col("_at")
+    return bounded.join(first, "name").select(
+        "name",
+        (F.col("_start") - F.col("_first") + 1).cast("int").alias("version"),
+        *values,
+        F.col("fetched_at").alias("valid_from"),
+        F.when(F.col("_next.name") == F.col("name"), F.col("_next.fetched_at")).alias("valid_to"),
+        n_records.alias("n_records"),
+    )
+
+
 def sequence_sizes(feed: DataFrame, thresholds: list[float]) -> DataFrame:
     """Table size after loading the whole feed under each threshold in turn.
 

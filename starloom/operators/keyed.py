@@ -1,12 +1,10 @@
 """Keyed tables on plain Parquet: create-if-absent, align-by-name and insert-or-ignore.
 
-A keyed table is a Parquet folder partitioned by ``load_id``: every load writes
-exactly one partition (or one per run for a backfill) with dynamic partition
-overwrite. Re-running a load rewrites its own partition with the same rows, so a
-retry after a crash, or a deliberate rerun, never doubles anything. Stored rows are
-never updated: a load only adds keys that are not stored yet, found with an anti
-join on the key columns (only those columns are scanned). A table has one
-writer at a time, like the daily job that feeds it.
+A keyed table is a Parquet folder partitioned by ``load_id``, to which loads only
+append. Stored rows are never updated or replaced: a load adds the keys that are not
+stored yet, found with an anti join on the key columns (only those columns are
+scanned), so a rerun never doubles anything. A table has one writer at a time, like
+the daily job that feeds it.
 """
 
 from __future__ import annotations
@@ -111,6 +109,10 @@ class KeyedTable:
         """Every stored row, table columns only."""
         return self._scan().select(*self.schema.fieldNames())
 
+    def read_loads(self) -> DataFrame:
+        """Every stored row with the ``load_id`` that inserted it."""
+        return self._scan()
+
     def stored_keys(self) -> DataFrame:
         return self._scan().select(*self.key)
 

@@ -16,7 +16,7 @@ TOP_N_LIMIT = 10_000
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def with_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_no") -> DataFrame:
+def with_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_no", number_type: str = "int") -> DataFrame:
     """Number rows 1..n in ``order``, which must be a total order.
 
     The frame is range-partitioned and sorted (one shuffle), each row gets its
@@ -33,7 +33,7 @@ def with_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_no"
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     # One row per partition of the sorted frame: a size bound known before the join.
     numbered = tagged.join(F.broadcast(offsets), part == F.col("_part"))
-    return numbered.withColumn(name, (F.col("_offset") + local + 1).cast("int")).drop(
+    return numbered.withColumn(name, (F.col("_offset") + local + 1).cast(number_type)).drop(
         "_rid", "_part", "_offset"
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import fold_name
 from starloom.operators import galaxy as G
-from starloom.operators.keyed import KeyedTable, align_by_name
+from starloom.operators.keyed import LOAD_COL, KeyedTable, align_by_name
 from starloom.operators.ordering import sample_exact_n as _sample_exact_n
 from starloom.operators.ordering import sample_exact_n_per_group, with_row_number
 from starloom.schemas import FEED_SCHEMA, GALAXY_KEY, GALAXY_SCHEMA, RUNS_SCHEMA
@@ -165,6 +165,11 @@ def late_feed_records(spark: SparkSession, folder: str) -> DataFrame:
     return runs.join(per_run, "run_id").select("run_id", "logical_date", "n_records", "n_late", "max_delay_days")
 
 
+def galaxy_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every galaxy's versions: its values from one change to the next, to look up any date."""
+    return G.version_history(read_feed(spark, folder))
+
+
 def align_feed_columns(source: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Align a feed-shaped frame to the galaxy table by name: ``(aligned, rejected)``.
 
@@ -233,15 +238,16 @@ def run_threshold_load(
     return RunOutcome(table=final, report=printed)
 
 
-def backfill(table: KeyedTable, feed: DataFrame, runs: DataFrame) -> DataFrame:
+def backfill(table: KeyedTable, feed: DataFrame, runs: DataFrame, label: str = "run") -> DataFrame:
     """Apply every run in run order and return the final table.
 
-    All runs' inserts are appended together in one job, each under its run's load id.
-    Names that the table holds are left alone, so a rerun adds only what arrived since.
+    All runs' inserts are appended together in one job, each under the load id
+    ``<label>-<run_id>``. Names that the table holds are left alone, so a rerun adds
+    only what arrived since.
     """
     table.create_if_absent()
     plan = G.plan_runs(feed, runs, table.read().select("name"))
-    load = F.concat(F.lit("run-"), F.col("run_id").cast("string"))
+    load = F.concat(F.lit(f"{label}-"), F.col("run_id").cast("string"))
     rejected = plan.rejected.select("record_id", "run_id", "name", "reason")
     table.quarantine(rejected.withColumn("load_id", load))
     inserted = plan.inserted.withColumn("load_id", load).drop("run_id").checkpoint(eager=True)
@@ -249,6 +255,26 @@ def backfill(table: KeyedTable, feed: DataFrame, runs: DataFrame) -> DataFrame:
     return table.read()
 
 
+CATCH_UP_LABELS = ("on-time", "catch-up")
+
+
+def catch_up(table: KeyedTable, feed: DataFrame, runs: DataFrame) -> DataFrame:
+    """Apply every run to what had arrived on its day, then again to all its records.
+
+    Returns the final table with ``load_pass``: 1 or 2 for rows that these passes
+    inserted, NULL for rows stored before. Late records can change a run's sample, but
+    stored rows stay, and doing the second pass again adds nothing.
+    """
+    days = runs.select("run_id", "logical_date")
+    on_time = feed.join(days, "run_id").filter(F.col("fetched_at") < F.col("logical_date") + F.expr("INTERVAL 1 DAY"))
+    for label, batch in zip(CATCH_UP_LABELS, (on_time.select(*feed.columns), feed)):
+        backfill(table, batch, runs, label)
+    load_pass = F.lit(None).cast("int")
+    for number, label in enumerate(CATCH_UP_LABELS, 1):
+        load_pass = F.when(F.col(LOAD_COL).startswith(f"{label}-"), F.lit(number)).otherwise(load_pass)
+    return table.read_loads().select(*GALAXY_SCHEMA.fieldNames(), load_pass.alias("load_pass"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Each statement states, over the input tables registered as views, what the query
 # of the same name returns. Tests compare the Spark job with it.
@@ -389,3 +415,17 @@ select e.run_id, e.logical_date, count(*) as n_records,
 from ({_RECORDS}) r join etl_runs e using (run_id)
 group by e.run_id, e.logical_date
 """
+
+GALAXY_HISTORY_SQL = f"""
+with r as (select *, struct_pack(a := distance_from_milkyway, b := distance_from_solarsystem,
+                                 c := type_of_galaxy, d := characteristics) as vals
+           from ({_RECORDS}) where name is not null),
+m as (select *, case when row_number() over w = 1 or vals is distinct from lag(vals) over w then 1 else 0 end as starts
+      from r window w as (partition by name order by fetched_at, record_id)),
+n as (select *, sum(starts) over (partition by name order by fetched_at, record_id rows unbounded preceding) as version from m),
+g as (select name, version, any_value(vals) as vals, min(fetched_at) as valid_from, count(*) as n_records from n group by name, version)
+select name, cast(version as integer) as version, vals.a as distance_from_milkyway, vals.b as distance_from_solarsystem,
+       vals.c as type_of_galaxy, vals.d as characteristics, valid_from,
+       lead(valid_from) over (partition by name order by version) as valid_to, n_records
+from g
+"""

@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import roster as R
+from starloom.operators.ordering import with_row_number
+from starloom.operators.periods import unbroken_runs
 from starloom.schemas import REPORT_LINES_SCHEMA, ROSTER_PAYLOADS_SCHEMA
 from starloom.session import new_workspace
+from starloom.sources.http import TransportFactory, fetch_and_store
 from starloom.sources.tables import read_table, table_path
 
 
@@ -41,16 +44,21 @@ def failure_reason() -> F.Column:
     )
 
 
-def with_fallback(payloads: DataFrame) -> DataFrame:
-    """Parse, then replace unusable payloads by the fallback; adds ``used_fallback``."""
-    parsed = parse(payloads)
-    usable = (
+def is_usable() -> F.Column:
+    """Whether a parsed payload can be used as fetched; never NULL."""
+    return (
         F.col("status").isNotNull()
         & (F.col("status") < 400)
         & F.col("parsed")
         & F.col("number").isNotNull()
         & F.col("people").isNotNull()
     )
+
+
+def with_fallback(payloads: DataFrame) -> DataFrame:
+    """Parse, then replace unusable payloads by the fallback; adds ``used_fallback``."""
+    parsed = parse(payloads)
+    usable = is_usable()
     return parsed.withColumn("used_fallback", ~usable).select(
         *[c for c in parsed.columns if c not in ("number", "people")],
         "used_fallback",
@@ -121,6 +129,43 @@ def format_count_message(spark: SparkSession, folder: str) -> DataFrame:
     return fb.select("fetch_id", R.count_line(F.col("number")).alias("message"))
 
 
+def stays(payloads: DataFrame) -> DataFrame:
+    """From when to when each URL listed each person without a break.
+
+    Unusable payloads are skipped: they neither end nor extend a stay. Names that are
+    not strings are left out, and repeats within a payload count once.
+    """
+    names = F.array_distinct(F.filter(F.transform("people", lambda p: p.getField("name")), lambda n: n.isNotNull()))
+    usable = parse(payloads).filter(is_usable()).select("url", "fetched_at", "fetch_id", names.alias("names"))
+    # Payloads of one URL have consecutive positions, so a break in a name's is a break in its stay.
+    placed = with_row_number(usable, [F.col(c) for c in ("url", "fetched_at", "fetch_id")], "_at", "bigint")
+    listed = placed.select("url", F.explode("names").alias("name"), "_at", "fetch_id", "fetched_at")
+    return unbroken_runs(listed, ["url", "name"], "_at", ["fetch_id", "fetched_at"]).select(
+        "url",
+        "name",
+        F.col("first.fetch_id").alias("first_fetch_id"),
+        F.col("last.fetch_id").alias("last_fetch_id"),
+        F.col("first.fetched_at").alias("first_seen"),
+        F.col("last.fetched_at").alias("last_seen"),
+        F.col("n_rows").alias("n_payloads"),
+    )
+
+
+def crew_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per unbroken stay of a person on a URL's list, with its first and last fetch."""
+    return stays(read_payloads(spark, folder))
+
+
+def fetch_rosters(spark: SparkSession, folder: str, transport: TransportFactory | None = None) -> DataFrame:
+    """Fetch every roster URL once and store the responses, failed ones with their error.
+
+    The result has the columns of ``roster_payloads``, ready for the report; a URL keeps
+    the smallest ``fetch_id`` it is listed under.
+    """
+    urls = read_payloads(spark, folder).groupBy("url").agg(F.min("fetch_id").alias("fetch_id"))
+    return fetch_and_store(urls, f"{new_workspace(spark, 'fetch-rosters')}/responses", transport)
+
+
 def write_report(lines: DataFrame, path: str) -> DataFrame:
     """Write report lines to a Parquet folder (replacing it) and read them back."""
     lines.write.mode("overwrite").parquet(path)
@@ -232,3 +277,16 @@ from ({_FALLBACK}) where number <> len(people)
 """
 
 ROSTER_REPORT_STREAM_SQL = ROSTER_REPORT_SQL
+
+CREW_STAYS_SQL = f"""
+with u as (select f.url, f.fetch_id, r.fetched_at, f.people,
+                  row_number() over (partition by f.url order by r.fetched_at, f.fetch_id) as n
+           from ({_PARSED}) f join roster_payloads r using (fetch_id)
+           where f.status < 400 and f.parsed and f.number is not null and f.people is not null),
+l as (select distinct url, fetch_id, fetched_at, n, p.name as name
+      from (select url, fetch_id, fetched_at, n, unnest(people) as p from u) where p.name is not null),
+i as (select *, n - row_number() over (partition by url, name order by n) as run from l)
+select url, name, arg_min(fetch_id, n) as first_fetch_id, arg_max(fetch_id, n) as last_fetch_id,
+       min(fetched_at) as first_seen, max(fetched_at) as last_seen, count(*) as n_payloads
+from i group by url, name, run
+"""

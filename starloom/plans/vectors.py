@@ -23,6 +23,7 @@ from starloom.sources.tables import read_table, table_path
 
 # Recall is measured at these probe counts of the 16-cell index.
 RECALL_PROBES = (4, 8, 12, 16)
+DEFAULT_WORD = "star"
 INVALID_QUERY = "invalid_query"
 NOT_STORED = "not_stored"
 
@@ -208,8 +209,8 @@ def knn_graph(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
 def semantic_search_stored(spark: SparkSession, folder: str, w: str | None = None) -> DataFrame:
     """The 3 stored words nearest the stored vector of word ``w``.
 
-    ``w`` must have 1 to 50 characters; by default it is the text of the first
-    valid stored row.
+    ``w`` must have 1 to 50 characters; by default it is ``star`` or, when that is not
+    stored, the first stored text that has.
     """
     valid = valid_rows(read_vectors(spark, folder))
     word = default_word(valid) if w is None else check_query_word(w)
@@ -221,10 +222,10 @@ def semantic_search_stored(spark: SparkSession, folder: str, w: str | None = Non
 
 
 def default_word(valid: DataFrame) -> str:
-    row = valid.filter(F.col("text").isNotNull()).orderBy("vec_id").select("text").first()
-    if row is None:
-        raise ValueError("the vector table holds no word")
-    return check_query_word(row["text"])
+    """``star`` when it is stored, else the first stored text that can be asked for."""
+    usable = valid.filter(is_acceptable_query("text"))
+    row = usable.orderBy(F.col("text") != DEFAULT_WORD, "vec_id").select("text").first()
+    return row["text"] if row else DEFAULT_WORD
 
 
 # ---------------------------------------------------------------- index jobs
@@ -423,7 +424,7 @@ select vec_id, rank, neighbor_vec_id, distance from (
 
 _DEFAULT_WORD_QUERY = f"""
 with v as ({_VALID}),
-w as (select text from v where text is not null order by vec_id limit 1),
+w as (select text from v where length(text) between 1 and 50 order by text <> 'star', vec_id limit 1),
 q as (select vec from v where text = (select text from w) order by vec_id limit 1)
 """
 

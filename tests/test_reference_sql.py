@@ -2,7 +2,7 @@
 
 import pytest
 
-from starloom.plans import galaxy, roster, vectors
+from starloom.plans import galaxy, roster, vectors, word_map
 from tests.conftest import data
 
 CASES = [
@@ -47,6 +47,10 @@ CASES = [
     (roster.roster_report_latest, roster.ROSTER_REPORT_LATEST_SQL),
     (roster.roster_fallback_audit, roster.ROSTER_FALLBACK_AUDIT_SQL),
     (roster.roster_headcount_check, roster.ROSTER_HEADCOUNT_CHECK_SQL),
+    (roster.crew_stays, roster.CREW_STAYS_SQL),
+    (galaxy.galaxy_history, galaxy.GALAXY_HISTORY_SQL),
+    (word_map.word_groups, word_map.WORD_GROUPS_SQL),
+    (word_map.embedding_backlog, word_map.EMBEDDING_BACKLOG_SQL),
 ]
 
 
