@@ -151,7 +151,8 @@ class IvfIndex:
         table.coalesce(1).write.mode("overwrite").parquet(f"{path}/centroids")
         index = IvfIndex(spark, path, np.array([r["centroid"] for r in rows], dtype=np.float64), build_id)
         assigned = index.assign(valid).select("vec_id", *payload, "vec", "cell", "centroid_distance")
-        assigned.write.mode("overwrite").partitionBy("cell").parquet(index.vectors_path)
+        # One file or a few per cell, instead of one per cell and task.
+        assigned.hint("rebalance", "cell").write.mode("overwrite").partitionBy("cell").parquet(index.vectors_path)
         return index
 
     @staticmethod

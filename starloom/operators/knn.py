@@ -3,10 +3,10 @@
 One query vector: the distance is a JVM expression and ``orderBy(...).limit(k)``
 plans a ``TakeOrderedAndProject`` (k rows kept per partition, one small merge).
 
-Many queries: queries and corpus are cut into blocks of at most ``block_rows`` rows;
+Many queries: queries and corpus are cut into blocks of about ``block_rows`` rows;
 each (query block, corpus block) pair meets in one ``cogroup`` task, which computes
-the block's distances with one matrix product and emits only each query's k nearest
-rows. Every task is bounded by the block size, however skewed the ids or groups are,
+distances tile by tile with matrix products and emits only each query's k nearest
+rows. Large blocks keep the copies of each vector few, small tiles the memory low. Every task is bounded by the block size, however skewed the ids or groups are,
 and no pair of rows is ever materialised as a row. A final ranking keeps k rows per
 query. With a ``group`` column (an index cell), the corpus is blocked within each
 group and a query only meets the groups it names.
@@ -26,9 +26,10 @@ from pyspark.sql import types as T
 from starloom.functions.vectors import l2_distance, vector_literal
 from starloom.session import ship_package
 
-DEFAULT_BLOCK_ROWS = 2048
+DEFAULT_BLOCK_ROWS = 32_768
+TILE_ROWS = 2_048
 # Pairs of blocks that one task compares when there are many.
-PAIRS_PER_TASK = 16
+PAIRS_PER_TASK = 4
 
 
 def nearest_to_vector(
@@ -138,7 +139,23 @@ def _block_search(
             frames.append(pd.DataFrame(out)[list(out_cols)])
         return pd.concat(frames, ignore_index=True) if frames else empty()
 
-    return search
+    keys = [q_id] if rank_within is None else [q_id, "_w"]
+
+    def search_tiles(key, qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for q in range(0, len(qdf), TILE_ROWS):
+            best = None
+            for c in range(0, len(cdf), TILE_ROWS):
+                tile = search(key, qdf.iloc[q : q + TILE_ROWS], cdf.iloc[c : c + TILE_ROWS])
+                if best is not None:
+                    both = pd.concat([best, tile]).sort_values([*keys, "distance", c_id])
+                    tile = both.groupby(keys, sort=False).head(k)
+                best = tile
+            if best is not None:
+                found.append(best)
+        return pd.concat(found, ignore_index=True) if found else empty()
+
+    return search_tiles
 
 
 def _block_plan(spark, qs: DataFrame, cs: DataFrame, block_rows: int) -> tuple[list[tuple[int, int, int]], int]:
@@ -217,8 +234,8 @@ def top_k_blocked(
     # and its rows explode to nothing.
     if not plan:
         plan = [(0, 0, 0)]
-    nbq = F.element_at(F.create_map(*[F.lit(x) for g, a, _ in plan for x in (g, a)]), F.col("_g"))
-    nbc = F.element_at(F.create_map(*[F.lit(x) for g, _, b in plan for x in (g, b)]), F.col("_g"))
+    nbq = F.element_at(F.expr(f"map({', '.join(f'{g}, {a}' for g, a, _ in plan)})"), F.col("_g"))
+    nbc = F.element_at(F.expr(f"map({', '.join(f'{g}, {b}' for g, _, b in plan)})"), F.col("_g"))
     q_rep = (
         qs.withColumn("_qb", F.pmod(F.xxhash64(F.col(q_id)), nbq).cast("int"))
         .withColumn("_cb", F.explode(F.sequence(F.lit(0), nbc - 1)))

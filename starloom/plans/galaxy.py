@@ -20,7 +20,7 @@ from starloom.operators.keyed import LOAD_COL, KeyedTable, align_by_name
 from starloom.operators.ordering import sample_exact_n as _sample_exact_n
 from starloom.operators.ordering import sample_exact_n_per_group, with_row_number
 from starloom.schemas import FEED_SCHEMA, GALAXY_KEY, GALAXY_SCHEMA, RUNS_SCHEMA
-from starloom.sources.tables import read_table, table_path
+from starloom.sources.tables import check_every_file, read_table, table_path
 
 # Thresholds of the sequence load: strict comparison, a reload, a lower and a higher one.
 SEQUENCE_THRESHOLDS = (200000, 500000, 100000, 1000000)
@@ -54,8 +54,13 @@ def report(table: DataFrame) -> DataFrame:
 
 
 def extract_galaxy_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw catalogue records under the declared feed schema, repeats included."""
-    return read_feed(spark, folder)
+    """Raw catalogue records under the declared feed schema, repeats included.
+
+    Every file of the feed must hold every declared column.
+    """
+    feed = read_feed(spark, folder)
+    check_every_file(feed, feed.columns)
+    return feed
 
 
 def dedupe_feed_redeliveries(spark: SparkSession, folder: str) -> DataFrame:

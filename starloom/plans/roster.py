@@ -26,7 +26,12 @@ def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse(payloads: DataFrame) -> DataFrame:
-    """Add ``parsed``, ``number`` and ``people`` read from one parse of ``body``."""
+    """Add ``parsed``, ``number`` and ``people`` read from one parse of ``body``.
+
+    Of a key that an object repeats, the last value counts. Spark rejects such objects
+    unless its session allows them, so this turns that setting on.
+    """
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     with_v = payloads.withColumn("_v", R.parse_body("body"))
     return with_v.withColumn("parsed", R.is_object(F.col("_v"))).withColumn(
         "number", R.int_field(F.col("_v"), "$.number")

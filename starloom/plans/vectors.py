@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,13 +18,15 @@ from starloom.functions.vectors import is_valid_vector, l2_distance, vector_faul
 from starloom.operators import kmeans as K
 from starloom.operators.ivf import DEFAULT_CELLS, DEFAULT_NPROBE, IvfIndex, first_rows_as_centroids
 from starloom.operators.knn import nearest_to_vector, top_k_blocked
+from starloom.operators.learned_cells import nearest_k_of_all
 from starloom.schemas import EMBEDDING_DIM, SEARCH_REQUESTS_SCHEMA, WORD_VECTORS_SCHEMA
-from starloom.session import new_workspace
+from starloom.session import new_workspace, scratch_root
 from starloom.sources.tables import read_table, table_path
 
 # Recall is measured at these probe counts of the 16-cell index.
 RECALL_PROBES = (4, 8, 12, 16)
 DEFAULT_WORD = "star"
+INDEX_LIST = "state string, path string, built_at timestamp"
 INVALID_QUERY = "invalid_query"
 NOT_STORED = "not_stored"
 
@@ -235,6 +238,33 @@ def build_index(spark: SparkSession, valid: DataFrame, path: str, n_cells: int =
     return IvfIndex.build(spark, valid, path, first_rows_as_centroids(valid, n_cells), build_id=build_id)
 
 
+def table_state(spark: SparkSession, path: str) -> str:
+    """A mark that changes when a file of the table is added, removed or written anew."""
+    parts = [f"_metadata.file_{p}" for p in ("path", "size", "modification_time")]
+    files = spark.read.parquet(path).select(*parts).distinct()
+    n, mark = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return f"{n}:{mark}"
+
+
+def current_index(spark: SparkSession, folder: str) -> IvfIndex:
+    """The stored index of the vector table as it is now; built when there is none yet."""
+    state = table_state(spark, table_path(folder, "word_vectors"))
+    known = f"{scratch_root(spark)}/starloom/vector-indexes"
+    try:
+        same = spark.read.schema(INDEX_LIST).parquet(known).filter(F.col("state") == state)
+        latest = same.orderBy(F.desc("built_at")).first()
+        if latest:
+            return IvfIndex.open(spark, latest["path"], expect_build=state)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+    path = new_workspace(spark, "vector-index")
+    index = build_index(spark, valid_rows(read_vectors(spark, folder)), path, build_id=state)
+    entry = spark.range(1).select(F.lit(state).alias("state"), F.lit(path).alias("path"), F.current_timestamp().alias("built_at"))
+    entry.write.mode("append").parquet(known)
+    return index
+
+
 def build_vector_index(spark: SparkSession, folder: str) -> DataFrame:
     """Build the 16-cell index over the valid stored vectors; each row's cell."""
     index = build_index(spark, valid_rows(read_vectors(spark, folder)), new_workspace(spark, "vector-index"))
@@ -243,14 +273,14 @@ def build_vector_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def index_cell_stats(spark: SparkSession, folder: str) -> DataFrame:
     """How evenly the index spreads vectors and how far members lie from their centroid."""
-    index = build_index(spark, valid_rows(read_vectors(spark, folder)), new_workspace(spark, "vector-index"))
+    index = current_index(spark, folder)
     return index.cell_stats().select("cell", "n_vectors", "mean_distance", "max_distance")
 
 
 def nearest_k_indexed(spark: SparkSession, folder: str, q: int | None = None, nprobe: int = DEFAULT_NPROBE, k: int = 3) -> DataFrame:
     """Top-k of row ``q``'s vector among the vectors of its ``nprobe`` nearest cells."""
     valid = valid_rows(read_vectors(spark, folder))
-    index = build_index(spark, valid, new_workspace(spark, "vector-index"))
+    index = current_index(spark, folder)
     found = query_vector(valid, q)
     if found is None:
         return valid.select(
@@ -262,7 +292,7 @@ def nearest_k_indexed(spark: SparkSession, folder: str, q: int | None = None, np
 def nearest_k_indexed_batch(spark: SparkSession, folder: str, nprobe: int = DEFAULT_NPROBE, k: int = 3) -> DataFrame:
     """Every answerable request answered through the index, probing ``nprobe`` cells."""
     valid = valid_rows(read_vectors(spark, folder))
-    index = build_index(spark, valid, new_workspace(spark, "vector-index"))
+    index = current_index(spark, folder)
     asked = answerable(read_requests(spark, folder), valid)
     distinct = asked.select(F.col("q_vec_id").alias("q_id"), "q_vec").dropDuplicates(["q_id"])
     top = index.search_batch(distinct, k, nprobe)
@@ -272,10 +302,10 @@ def nearest_k_indexed_batch(spark: SparkSession, folder: str, nprobe: int = DEFA
 
 
 def semantic_search_indexed(spark: SparkSession, folder: str, w: str | None = None, nprobe: int = DEFAULT_NPROBE) -> DataFrame:
-    """Build the index, then answer word ``w`` from its nearest cells only."""
+    """Answer word ``w`` from the nearest cells of the index, which is built when out of date."""
     valid = valid_rows(read_vectors(spark, folder))
     word = default_word(valid) if w is None else check_query_word(w)
-    index = build_index(spark, valid, new_workspace(spark, "vector-index"))
+    index = current_index(spark, folder)
     q = valid.filter(F.col("text") == word).orderBy("vec_id").select("vec").first()
     if q is None:
         return valid.select(F.lit(None).cast("int").alias("rank"), "text").limit(0)
@@ -312,20 +342,13 @@ def recall_at_probes(index: IvfIndex, valid: DataFrame, probes: Sequence[int] =
 def index_recall_at_k(spark: SparkSession, folder: str) -> DataFrame:
     """Recall@3 of the 16-cell index at 4, 8, 12 and 16 probed cells."""
     valid = valid_rows(read_vectors(spark, folder))
-    index = build_index(spark, valid, new_workspace(spark, "vector-index"))
+    index = current_index(spark, folder)
     return recall_at_probes(index, valid)
 
 
 def nearest_k_approx_batch(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
-    """k nearest other rows for every valid row, through the index with a bound-based stop.
-
-    Cells are skipped only when the triangle inequality proves they cannot hold a
-    closer vector, so the answer is exact (recall 1.0), above any recall target.
-    """
-    valid = valid_rows(read_vectors(spark, folder))
-    index = build_index(spark, valid, new_workspace(spark, "vector-index"))
-    queries = valid.select(F.col("vec_id").alias("q_id"), F.col("vec").alias("q_vec"))
-    top = index.search_batch_exact(queries, k, exclude_self=True)
+    """k near other rows for every valid row, from the few learned cells nearest to it."""
+    top = nearest_k_of_all(valid_rows(read_vectors(spark, folder)), k)
     return top.select(F.col("q_id").alias("vec_id"), "rank", F.col("vec_id").alias("neighbor_vec_id"), "distance")
 
 

@@ -8,6 +8,9 @@ silent null.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -43,3 +46,29 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     """
     check_schema(spark.read.parquet(path).schema, schema, what=path)
     return spark.read.schema(schema).parquet(path)
+
+
+def check_every_file(df: DataFrame, columns: list[str]) -> None:
+    """Fail when any file behind ``df`` lacks one of ``columns``, which Spark would read as NULLs.
+
+    Tasks read the files' footers with Arrow, so its file systems must open their paths.
+    A column of another type needs no check: Spark fails when it reads it.
+    """
+
+    def lacking(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs, parquet
+
+        for batch in batches:
+            found = []
+            for uri in batch["file"]:
+                system, path = fs.FileSystem.from_uri(uri)
+                names = parquet.read_schema(path, filesystem=system).names
+                found += [(uri, c) for c in columns if c not in names]
+            yield pd.DataFrame(found, columns=["file", "missing"])
+
+    files = df.inputFiles()
+    if len(files) > 1:
+        listed = df.sparkSession.createDataFrame([(f,) for f in files], "file string")
+        bad = listed.mapInPandas(lacking, "file string, missing string").first()
+        if bad:
+            raise SchemaMismatch(f"{bad['file']} does not match its declared schema: missing column {bad['missing']!r}")

@@ -84,3 +84,11 @@ def test_only_a_whole_json_object_counts(spark):
     rows = spark.createDataFrame(list(enumerate(bodies)), "i int, body string")
     got = rows.select("i", is_object(parse_body("body")).alias("ok")).collect()
     assert [r.i for r in got if r.ok] == [0, 1]
+
+
+def test_repeated_keys_do_not_matter(spark):
+    # Bodies made up for the test.
+    extra = '{"x": 1, "x": 2, "number": 1, "people": []}'
+    df = payloads(spark, [(200, extra), (200, '{"number": "one", "number": 3, "people": []}')])
+    got = {r["fetch_id"]: (r["parsed"], r["number"]) for r in parse(df).collect()}
+    assert got == {0: (True, 1), 1: (True, 3)}

@@ -24,3 +24,19 @@ def test_missing_and_mistyped_columns_fail(spark):
     src.withColumn("run_id", src["run_id"].cast("string")).write.parquet(mistyped)
     with pytest.raises(SchemaMismatch, match="run_id"):
         read_table(spark, mistyped, FEED_SCHEMA)
+
+
+def test_a_single_incomplete_file_is_an_error(spark, tmp_path):
+    import pytest
+
+    from starloom.plans.galaxy import extract_galaxy_records, read_feed
+    from starloom.sources.tables import SchemaMismatch
+    from tests.conftest import data
+
+    feed = read_feed(spark, data("sf0.001"))
+    path = f"{tmp_path}/galaxy_feed.parquet"
+    feed.repartition(3).write.parquet(path)
+    assert extract_galaxy_records(spark, str(tmp_path)).count() == feed.count()
+    feed.drop("name").coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        extract_galaxy_records(spark, str(tmp_path))

@@ -206,12 +206,16 @@ def test_top_k_within_each_cell_equals_brute_force(spark):
             assert [v for _, v in sorted(by.get((q, c), []))] == ids
 
 
-def test_approximate_graph_is_exact_on_stored_vectors(spark, duck_small):
+def test_exact_indexed_search_on_stored_vectors(spark, duck_small):
     from starloom.plans import vectors
     from tests.conftest import data
     from tests.helpers import assert_matches_sql
 
-    assert_matches_sql(vectors.nearest_k_approx_batch(spark, data("sf0.001")), duck_small, vectors.KNN_GRAPH_SQL)
+    valid = vectors.valid_rows(vectors.read_vectors(spark, data("sf0.001")))
+    queries = valid.select(F.col("vec_id").alias("q_id"), F.col("vec").alias("q_vec"))
+    top = vectors.current_index(spark, data("sf0.001")).search_batch_exact(queries, 3, exclude_self=True)
+    graph = top.select(F.col("q_id").alias("vec_id"), "rank", F.col("vec_id").alias("neighbor_vec_id"), "distance")
+    assert_matches_sql(graph, duck_small, vectors.KNN_GRAPH_SQL)
 
 
 def test_learned_centroids_are_a_fixed_point_on_stored_vectors(spark):
@@ -239,3 +243,53 @@ def test_embedding_map_round_trip(spark):
         back = sorted(tuple(r) for r in vectors.unpack_embedding_map(packed).collect())
         stored = vectors.read_vectors(spark, folder).filter("text is not null and vec is not null")
         assert back == sorted(tuple(r) for r in stored.select("vec_id", "text", "vec").collect())
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_learned_cells_find_nearly_all_neighbours(spark, size):
+    from tests.conftest import data
+    from starloom.plans.vectors import knn_graph, nearest_k_approx_batch
+
+    def graph(query):
+        return {(r.vec_id, r.neighbor_vec_id): r.distance for r in query(spark, data(size)).collect()}
+
+    exact, found = graph(knn_graph), graph(nearest_k_approx_batch)
+    assert len(found) == len(exact)
+    assert len(exact.keys() & found.keys()) >= 0.9 * len(exact)
+    assert all(abs(exact[p] - found[p]) < 1e-9 for p in exact.keys() & found.keys())
+
+
+def test_rows_without_near_cells_still_get_k_neighbours(spark):
+    from starloom.operators.learned_cells import nearest_k_of_all
+
+    rows = random_vectors(40, 4, seed=9, copies=3)
+    rows[99] = [50.0, 50.0, 50.0, 50.0]
+    df = spark.createDataFrame(list(rows.items()), "vec_id bigint, vec array<float>")
+    ranks = nearest_k_of_all(df, k=3, probes=1).groupBy("q_id").count().collect()
+    assert {r["q_id"]: r["count"] for r in ranks} == dict.fromkeys(rows, 3)
+    assert nearest_k_of_all(df.limit(0)).count() == 0
+
+
+def test_tiles_give_the_same_neighbours(spark, monkeypatch):
+    from starloom.operators import knn
+
+    rows = random_vectors(60, 5, seed=4, copies=9)
+    df = spark.createDataFrame(list(rows.items()), "vec_id bigint, vec array<float>")
+    search = knn._block_search(3, True, "q_id", "q_vec", "vec_id", "vec", (), ("q_id", "_g", "vec_id", "distance"))
+    c = df.toPandas()
+    monkeypatch.setattr(knn, "TILE_ROWS", 8)
+    got = search((0,), c.rename(columns={"vec_id": "q_id", "vec": "q_vec"}), c)
+    found = {q: g.sort_values(["distance", "vec_id"])["vec_id"].tolist() for q, g in got.groupby("q_id")}
+    assert found == brute_top_k(rows, rows, 3, exclude_self=True)
+
+
+def test_index_is_kept_until_its_table_changes(spark, tmp_path):
+    from tests.conftest import data
+    from starloom.plans.vectors import current_index, read_vectors
+
+    vectors = read_vectors(spark, data("sf0.001"))
+    vectors.write.parquet(f"{tmp_path}/word_vectors.parquet")
+    first = current_index(spark, str(tmp_path))
+    assert current_index(spark, str(tmp_path)).path == first.path
+    vectors.limit(5).write.mode("append").parquet(f"{tmp_path}/word_vectors.parquet")
+    assert current_index(spark, str(tmp_path)).path != first.path
