@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.tables import fresh, read, stored
+from starloom.llm.tables import fresh, read
+from starloom.session import stored
 
 #: Jumps made for every key; a key rarely needs more than the logarithm of the shards.
 FIRST_JUMPS = 16

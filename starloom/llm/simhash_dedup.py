@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from starloom.llm.bits import bit_votes, pack_bits
-from starloom.llm.components import connected_components
-from starloom.llm.tables import fresh, read, stored
-from starloom.session import ship_package
+from starloom.operators.components import connected_components
+from starloom.llm.tables import fresh, read
+from starloom.session import ship_package, stored
 
 #: Words of a shingle, and bits in which linked fingerprints may differ.
 SHINGLE_WORDS, MAX_BITS = 3, 2
