@@ -27,6 +27,8 @@ ROTATIONS, BLOCKS, CODES = 12, 2, 64
 HEIGHT = 3.3
 #: Vectors of one filter that are compared in one piece; more are split.
 PIECE = 1_000
+#: One row for each filter that a vector passes, with all filters that it passes.
+CAPS = {"dims": "int", "filter": "bigint", "passed": "array<int>", "node": "bigint", "copies": "bigint", "embedding": "array<float>"}
 
 
 @functools.lru_cache(maxsize=4 * ROTATIONS)
@@ -81,49 +83,82 @@ def _pass(frames):
                 same = part[sizes == dims]
                 vectors = np.stack(same["embedding"]).astype(np.float64)
                 rows, filters = passed_filters(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
-                yield pd.DataFrame({"dims": dims, "filter": filters, "rep": same["rep"].to_numpy()[rows], "embedding": same["embedding"].to_numpy()[rows]})
+                order = np.argsort(rows, kind="stable")
+                rows, filters = rows[order], filters[order]
+                passed = np.empty(len(same), object)
+                passed[:] = np.split(filters, np.searchsorted(rows, np.arange(1, len(same))))
+                found = same.iloc[rows].reset_index(drop=True)
+                yield found.assign(dims=dims, filter=filters, passed=passed[rows])[[*CAPS]]
 
 
-def _close_pairs(group: pd.DataFrame, cosine: float) -> pd.DataFrame:
-    """The pairs of ``group``, sorted by key, that share a key and are close enough."""
-    keys, reps = group["key"].to_numpy(), group["rep"].to_numpy()
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    found = []
-    for a, b in zip(first, np.append(first[1:], len(keys))):
-        if b - a > 1:
-            vectors = np.stack(group["embedding"].iloc[a:b]).astype(np.float64)
-            lengths = np.linalg.norm(vectors, axis=1)
-            one, two = np.nonzero(np.triu(vectors @ vectors.T >= cosine * np.outer(lengths, lengths), 1))
-            found.append(np.stack([reps[a + one], reps[a + two]]))
-    pairs = np.sort(np.concatenate(found, axis=1), axis=0) if found else np.zeros((2, 0), np.int64)
-    return pd.DataFrame({"a": pairs[0], "b": pairs[1]}).drop_duplicates()
+def _roots(linked: np.ndarray) -> np.ndarray:
+    """For each place of a link matrix the first place that links lead to."""
+    roots = np.full(len(linked), -1)
+    for start in range(len(linked)):
+        edge = np.array([start] if roots[start] < 0 else [], int)
+        while len(edge):
+            roots[edge] = start
+            edge = np.flatnonzero(linked[edge].any(0) & (roots < 0))
+    return roots
+
+
+def _group_links(group: pd.DataFrame, cosine: float) -> pd.DataFrame:
+    """(node, root, near) of the vectors in ``group`` with links that no earlier group has.
+
+    A pair of vectors meets in every filter that both pass, and counts in the first.
+    """
+    vectors = np.stack(group["embedding"]).astype(np.float64)
+    lengths = np.linalg.norm(vectors, axis=1)
+    linked = vectors @ vectors.T >= cosine * np.outer(lengths, lengths)
+    own = group["own"].to_numpy()
+    if own[0] != group["other"].iloc[0]:  # two pieces meet; each has a group for itself too
+        linked &= own[:, None] != own
+    np.fill_diagonal(linked, False)
+    some = np.flatnonzero(linked.any(1))
+    group, linked = group.iloc[some], linked[np.ix_(some, some)]
+    if len(some):
+        filters, places = np.concatenate(group["passed"].to_list()), np.repeat(np.arange(len(some)), group["passed"].map(len))
+        earlier = filters < group["filter"].iloc[0]
+        order = np.argsort(filters[earlier], kind="stable")
+        filters, places = filters[earlier][order], places[earlier][order]
+        for both in np.split(places, np.flatnonzero(np.diff(filters)) + 1):
+            linked[np.ix_(both, both)] = False
+    nodes = group["node"].to_numpy()
+    found = pd.DataFrame({"node": nodes, "root": nodes[_roots(linked)], "near": linked @ group["copies"].to_numpy()})
+    return found[found["near"] > 0]
 
 
 def _verify(frames, cosine: float):
-    """Close pairs of a partition sorted by key; a key's rows may lie in several frames."""
+    """The links of a partition sorted by key; a key's rows may lie in several frames."""
     rest = None
     for frame in frames:
         frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
         whole = frame["key"].to_numpy() != frame["key"].iloc[-1]
         rest = frame[~whole]
-        if whole.any():
-            yield _close_pairs(frame[whole], cosine)
+        for _, group in frame[whole].groupby("key", sort=False):
+            yield _group_links(group, cosine)
     if rest is not None:
-        yield _close_pairs(rest, cosine)
+        yield _group_links(rest, cosine)
+
 
+def near_vectors(classes: DataFrame, cosine: float = COSINE) -> DataFrame:
+    """Links of the different vectors ``classes`` (node, embedding, copies), summed up as (node, root, near).
 
-def close_pairs(reps: DataFrame, cosine: float = COSINE) -> DataFrame:
-    """Each pair (a, b), a < b, of the different vectors ``reps`` (rep, embedding) with at least ``cosine``."""
-    passed = stored(reps.mapInPandas(_pass, "dims int, filter bigint, rep bigint, embedding array<float>"), "caps")
+    The ``near`` of a node's rows add up to the copies of all other vectors with at least
+    ``cosine``. Its links lead to each ``root``, and these steps join the same vectors together
+    as all links do. So a crowd of near vectors gives a few rows for each, not one for each pair.
+    """
+    passed = stored(classes.mapInPandas(_pass, ", ".join(f"{name} {kind}" for name, kind in CAPS.items())), "caps")
     pieces = passed.groupBy("dims", "filter").agg(F.ceil(F.count(F.lit(1)) / PIECE).cast("int").alias("pieces"), F.count(F.lit(1)).alias("n"))
     dealt = passed.join(pieces.filter("n > 1"), ["dims", "filter"])
     # The pieces of a crowded filter meet two by two, each pair of pieces in a group of its own.
-    own = F.pmod(F.xxhash64("rep"), F.col("pieces")).cast("int")
+    own = F.pmod(F.xxhash64("node"), F.col("pieces")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
     dealt = dealt.withColumn("own", own).withColumn("other", other)
     key = F.concat_ws(",", "dims", "filter", F.least("own", "other"), F.greatest("own", "other"))
-    grouped = dealt.select(key.alias("key"), "rep", "embedding").repartition("key").sortWithinPartitions("key")
-    return grouped.mapInPandas(lambda frames: _verify(frames, cosine), "a bigint, b bigint").filter("a < b").distinct()
+    grouped = dealt.select(key.alias("key"), "own", "other", "filter", "passed", "node", "copies", "embedding")
+    grouped = grouped.repartition("key").sortWithinPartitions("key")
+    return grouped.mapInPandas(lambda frames: _verify(frames, cosine), "node bigint, root bigint, near bigint")
 
 
 def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -132,23 +167,23 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     ``n_links`` counts the other vectors with at least ``cosine``, ``component_id`` is the
     smallest id that links lead to, and ``kept`` marks it. Equal vectors are compared once
     and counted as often as they occur. Vectors that are null, empty or zero, that hold a
-    null or a number that isn't finite, or whose id is null link with nothing. Different
-    vectors under one id count as one vector with the links of both.
+    null or a number that isn't finite, or whose id is null link with nothing. Rows that
+    repeat an id are vectors of their own.
     """
     value = F.col("embedding")
     finite = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(finite & F.exists(value, lambda x: x != 0) & F.col("vec_id").isNotNull(), F.lit(False))
     rows = vectors.select("vec_id", "embedding", usable.alias("usable"))
-    classes = stored(rows.filter("usable").groupBy("embedding").agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies")), "classes")
-    pairs = stored(close_pairs(classes.select("rep", "embedding"), cosine), "vector-links")
-    sizes = classes.groupBy("rep").agg(F.sum("copies").alias("copies"))
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    near = both.join(sizes.withColumnRenamed("rep", "b"), "b").groupBy(F.col("a").alias("rep")).agg(F.sum("copies").alias("near"))
-    groups = connected_components(pairs).withColumnRenamed("node", "rep")
-    links = sizes.join(near, "rep", "left").join(groups, "rep", "left").select(
-        "rep", (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"), F.coalesce("component", "rep").alias("component_id")
+    equal = rows.filter("usable").groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+    classes = stored(equal.withColumn("node", F.monotonically_increasing_id()), "classes")
+    links = stored(near_vectors(classes.select("node", "embedding", "copies"), cosine), "vector-links")
+    near = links.groupBy("node").agg(F.sum("near").alias("near"))
+    groups = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    nodes = classes.drop("embedding").join(near, "node", "left").join(groups, "node", "left").select(
+        "node", "first_id", (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"), F.coalesce("component", "node").alias("grp")
     )
-    linked = rows.filter("usable").join(classes.select("embedding", "rep"), "embedding").join(links, "rep")
+    least = nodes.groupBy("grp").agg(F.min("first_id").alias("component_id"))
+    linked = rows.filter("usable").join(classes.select("embedding", "node"), "embedding").join(nodes.join(least, "grp"), "node")
     alone = rows.filter("not usable").select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
     result = linked.select("vec_id", "n_links", "component_id").unionByName(alone)
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
