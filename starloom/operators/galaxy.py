@@ -114,12 +114,9 @@ def plan_runs(feed: DataFrame, runs: DataFrame, stored_names: DataFrame) -> RunP
     run_cols = runs.select("run_id", "logical_date", "closeness_threshold", "num_galaxies", "sample_seed")
     batch = dedupe_records(feed).join(run_cols, "run_id")
     batch_counts = batch.groupBy("run_id").agg(F.count(F.lit(1)).alias("batch_rows"))
-    largest = batch_counts.agg(F.max("batch_rows")).first()[0] or 0
     # The samples are at most the runs' sizes summed; fixing them once keeps the
     # ranking from being recomputed by every step that reads them.
-    sampled = sample_exact_n_per_group(
-        batch, "run_id", "num_galaxies", "sample_seed", largest_group=largest
-    ).checkpoint(eager=True)
+    sampled = sample_exact_n_per_group(batch, "run_id", "num_galaxies", "sample_seed").checkpoint(eager=True)
     threshold = F.coalesce(F.col("closeness_threshold"), F.lit(float(DEFAULT_THRESHOLD)))
     candidates = sampled.filter(F.col("name").isNotNull() & below(threshold))
     kept = candidates.filter(loadable(candidates))

@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 
 from starloom.functions.sampling import sample_key
 
-# Samples up to this size are taken with a per-partition top-n and one merge;
-# larger ones go through a range-partitioned sort and global row numbers.
-TOP_N_LIMIT = 10_000
-
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -43,19 +39,14 @@ def sample_exact_n(
 ) -> DataFrame:
     """Exactly ``min(n, rows)`` rows with the smallest seeded keys, ranked from 1.
 
-    ``df`` must hold one row per ``id_col``.
+    ``df`` must hold one row per ``id_col``. Only ids and keys are sorted; the other
+    columns are joined to the sampled ids.
     """
     if n < 0:
         raise ValueError(f"sample size must be at least 0, got {n}")
-    keyed = df.withColumn("_key", sample_key(seed, id_col))
-    order = [F.col("_key"), F.col(id_col)]
-    if n <= TOP_N_LIMIT:
-        # TakeOrderedAndProject: each partition keeps its n smallest, one task merges.
-        top = keyed.orderBy(*order).limit(n)
-        ranked = top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
-    else:
-        ranked = with_row_number(keyed, order, rank_col).filter(F.col(rank_col) <= n)
-    return ranked.drop("_key")
+    keys = df.select(id_col, sample_key(seed, id_col).alias("_key"))
+    ranked = with_row_number(keys, [F.col("_key"), F.col(id_col)], rank_col).filter(F.col(rank_col) <= n)
+    return df.join(ranked.drop("_key"), id_col)
 
 
 def with_group_row_number(
@@ -83,34 +74,14 @@ def with_group_row_number(
     return numbered.withColumn(name, row_no.cast("int")).drop("_rid", "_part", "_offset", "_first")
 
 
-# Groups up to this many rows are ranked with one window per group; larger groups
-# are ranked across range partitions so that no task holds a whole group.
-WINDOW_GROUP_LIMIT = 2_000_000
-
-
 def sample_exact_n_per_group(
-    df: DataFrame,
-    group_col: str,
-    n_col: str,
-    seed_col: str,
-    id_col: str = "record_id",
-    rank_col: str = "sample_rank",
-    largest_group: int | None = None,
+    df: DataFrame, group_col: str, n_col: str, seed_col: str, id_col: str = "record_id", rank_col: str = "sample_rank"
 ) -> DataFrame:
     """Per group, the ``n_col`` rows with the smallest keys under the group's own seed.
 
-    ``df`` holds one row per id. The largest group's size decides the plan: a
-    window per group when every group fits one task, otherwise global row numbers
-    within groups across range partitions. Pass ``largest_group`` when it is known.
+    ``df`` holds one row per id. Ids are numbered across range partitions, so no task
+    holds a whole group, and the other columns are joined to the sampled ids.
     """
-    if largest_group is None:
-        sizes = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n"))
-        largest_group = sizes.agg(F.max("_n")).first()[0] or 0
-    keyed = df.withColumn("_key", sample_key(F.col(seed_col), id_col))
-    order = [F.col("_key"), F.col(id_col)]
-    if largest_group <= WINDOW_GROUP_LIMIT:
-        w = Window.partitionBy(group_col).orderBy(*order)
-        ranked = keyed.withColumn(rank_col, F.row_number().over(w).cast("int"))
-    else:
-        ranked = with_group_row_number(keyed, [group_col], order, rank_col)
-    return ranked.filter(F.col(rank_col) <= F.col(n_col)).drop("_key")
+    keys = df.select(group_col, id_col, F.col(n_col).alias("_size"), sample_key(F.col(seed_col), id_col).alias("_key"))
+    ranked = with_group_row_number(keys, [group_col], [F.col("_key"), F.col(id_col)], rank_col)
+    return df.join(ranked.filter(F.col(rank_col) <= F.col("_size")).select(id_col, rank_col), id_col)

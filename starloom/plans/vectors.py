@@ -258,7 +258,7 @@ def current_index(spark: SparkSession, folder: str) -> IvfIndex:
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-    path = new_workspace(spark, "vector-index")
+    path = new_workspace(spark, "vector-index", keep=True)
     index = build_index(spark, valid_rows(read_vectors(spark, folder)), path, build_id=state)
     entry = spark.range(1).select(F.lit(state).alias("state"), F.lit(path).alias("path"), F.current_timestamp().alias("built_at"))
     entry.write.mode("append").parquet(known)

@@ -53,9 +53,29 @@ def scratch_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def new_workspace(spark: SparkSession, job: str) -> str:
-    """A fresh, uniquely named folder under the scratch root for one job run."""
-    return f"{scratch_root(spark)}/starloom/{job}-{uuid.uuid4().hex[:12]}"
+_workspaces: list[str] = []
+
+
+def new_workspace(spark: SparkSession, job: str, keep: bool = False) -> str:
+    """A fresh, uniquely named folder under the scratch root for one job run.
+
+    :func:`remove_workspaces` removes it, unless it is to ``keep`` for later sessions.
+    """
+    path = f"{scratch_root(spark)}/starloom/{job}-{uuid.uuid4().hex[:12]}"
+    if not keep:
+        _workspaces.append(path)
+    return path
+
+
+def remove_workspaces(spark: SparkSession) -> None:
+    """Remove the folders that this process's jobs have made so far.
+
+    Call it once the results are written elsewhere or no longer needed: DataFrames
+    that jobs returned may still read from these folders.
+    """
+    while _workspaces:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_workspaces.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:

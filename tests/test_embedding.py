@@ -105,3 +105,24 @@ def test_search_jobs_run_end_to_end_with_the_tiny_model(spark):
         assert rid in ok and sorted(ranks) == list(range(1, len(ranks) + 1)) and len(ranks) <= 3
     appended = search.run_embed_and_append(spark, tables, factory)
     assert appended.count() == sum(1 for r in requests for w in (r["words"] or []) if w is not None)
+
+
+def test_appended_words_join_the_stored_vectors_once(spark):
+    import datetime as dt
+    import tempfile
+
+    from starloom.plans.search import embed_and_append
+    from starloom.schemas import WORD_VECTORS_SCHEMA
+
+    at = dt.datetime(2026, 9, 1)
+    path = tempfile.mkdtemp(prefix="vectors-") + "/v"
+    stored = [(7, "sun", [1.0], at), (9, None, None, at)]
+    spark.createDataFrame(stored, WORD_VECTORS_SCHEMA).write.parquet(path)
+    one = spark.createDataFrame([(1, at, "star", ["sun", None, "sun"]), (2, at, None, None)], SEARCH_REQUESTS_SCHEMA)
+    two = spark.createDataFrame([(3, at, "", ["", "moon"])], SEARCH_REQUESTS_SCHEMA)
+    for requests in (one, two, one):  # the last is a retry
+        got = embed_and_append(spark, requests, path, stand_in_factory)
+    assert sorted((r.request_id, r.pos, r.text) for r in got.collect()) == [(1, 0, "sun"), (1, 2, "sun"), (3, 0, ""), (3, 1, "moon")]
+    rows = spark.read.parquet(path).select("vec_id", "text", "vec", "inserted_at").collect()
+    assert sorted(r.vec_id for r in rows) == [7, 9, 10, 11, 12, 13]
+    assert {tuple(r) for r in rows if r.vec is None} == {stored[1]} and [r.vec for r in rows if r.vec_id == 7] == [[1.0]]

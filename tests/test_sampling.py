@@ -30,30 +30,16 @@ def test_negative_size_is_an_error(spark):
         sample_exact_n(df, -1, 42)
 
 
-def test_large_sample_uses_global_row_numbers(spark):
-    from starloom.operators import ordering
-
-    df = spark.range(0, 300).withColumnRenamed("id", "record_id")
-    old = ordering.TOP_N_LIMIT
-    ordering.TOP_N_LIMIT = 10
-    try:
-        got = sample_exact_n(df, 120, 7).orderBy("sample_rank").collect()
-    finally:
-        ordering.TOP_N_LIMIT = old
-    assert [r["record_id"] for r in got] == brute(list(range(300)), 120, 7)
-
-
 def test_per_group_sample_matches_brute_force(spark):
     rows = [(g, i, n, seed) for g, n, seed in ((1, 5, 11), (2, 50, 3), (3, 0, 9)) for i in range(g * 1000, g * 1000 + 40)]
     df = spark.createDataFrame(rows, "run_id bigint, record_id bigint, num_galaxies bigint, sample_seed bigint")
-    for largest in (None, 10**9):  # one window per group, or numbering across range partitions
-        got = sample_exact_n_per_group(df.repartition(3), "run_id", "num_galaxies", "sample_seed", largest_group=largest)
-        by_run = {}
-        for r in got.collect():
-            by_run.setdefault(r["run_id"], []).append((r["sample_rank"], r["record_id"]))
-        for g, n, seed in ((1, 5, 11), (2, 50, 3)):
-            assert sorted(by_run[g]) == list(enumerate(brute(list(range(g * 1000, g * 1000 + 40)), n, seed), start=1))
-        assert 3 not in by_run
+    got = sample_exact_n_per_group(df.repartition(3), "run_id", "num_galaxies", "sample_seed")
+    by_run = {}
+    for r in got.collect():
+        by_run.setdefault(r["run_id"], []).append((r["sample_rank"], r["record_id"]))
+    for g, n, seed in ((1, 5, 11), (2, 50, 3)):
+        assert sorted(by_run[g]) == list(enumerate(brute(list(range(g * 1000, g * 1000 + 40)), n, seed), start=1))
+    assert 3 not in by_run
 
 
 def test_group_row_numbers_span_partitions(spark):
