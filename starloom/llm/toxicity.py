@@ -1,6 +1,6 @@
 """A convolutional classifier of toxic texts, trained and applied with numpy.
 
-Words are embedded by two independent hashes of their first letters, so that a word passes
+Words are embedded by two independent hashes of all their letters, so that a word passes
 for another only if both hashes agree. Filters of several widths slide over the text, the
 strongest response of each filter counts, and a linear layer turns them into a score. The
 decision threshold is calibrated for each language, which is told from the text itself.
@@ -21,8 +21,8 @@ from starloom.llm.tables import read
 
 #: Labelled documents of either class that the model is trained on.
 TRAINING_DOCUMENTS = 2_000
-#: Letters of a word that are hashed, and the buckets of each hash.
-STEM, BUCKETS = 5, 1 << 16
+#: Buckets of each hash, several times the different words of the training documents.
+BUCKETS = 1 << 19
 #: Dimensions that each hash embeds a word in; filters of each width; widths in words.
 DIMENSIONS, FILTERS, WIDTHS = 4, 8, (1, 2, 3)
 EPOCHS, BATCH, RATE = 3, 64, 0.02
@@ -43,7 +43,7 @@ def _stem(word: str) -> str:
 
 def hash_word(word: str) -> tuple[int, int]:
     """The buckets of a word under both hashes; bucket 0 is for padding and bare punctuation."""
-    stem = _stem(word)[:STEM].encode("utf-8")
+    stem = _stem(word).encode("utf-8")
     return (1 + crc32(stem) % (BUCKETS - 1), 1 + crc32(stem, 0x5BD1E995) // 7 % (BUCKETS - 1)) if stem else (0, 0)
 
 

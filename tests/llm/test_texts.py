@@ -6,7 +6,7 @@ import numpy as np
 
 from starloom.llm.html_text import extract_text, main_text
 from starloom.llm.pii import CERTAIN, KINDS, Field, find_spans, fit_field, format_spans, mask_personal_data, personal_data
-from starloom.llm.toxicity import drop_toxic, score_documents
+from starloom.llm.toxicity import Scorer, drop_toxic, score_documents, train
 
 LONG = "The old house on the hill was built in the year of the great storm and it is still there for all to see."
 
@@ -126,3 +126,13 @@ def test_toxicity_is_learnt_from_labels(spark, odd_docs, no_docs):
     assert kept.columns == odd_docs.columns
     assert score_documents(odd_docs, marks.limit(0)).filter("predicted = 1").count() == 0
     assert score_documents(no_docs, marks).count() == 0
+
+
+def test_words_that_begin_alike_are_told_apart():
+    # Invented words stand for an insult and a harmless word.
+    draw = np.random.default_rng(10)
+    words = np.array(["".join(draw.choice(list("aeioulmnrst"), 6)) for _ in range(500)])
+    toxic = np.arange(400) % 2
+    texts = [" ".join([*draw.choice(words, 20), "wexheadling" if t else "wexheadlamp"]) for t in toxic]
+    scorer = Scorer(train(texts[:300], toxic[:300].astype(float), 0.5))
+    assert np.mean([(scorer.score(t) >= 0.5) == known for t, known in zip(texts[300:], toxic[300:])]) > 0.95
