@@ -43,6 +43,11 @@ MARKS = re.compile(
     r"menu|modal|nav\w*|newsletter|notice|notification|pager|pagination|popup|promo\w*|recommended|related|replies|respond|share|sharing|"
     r"sidebar|signup|skip|social|sponsor\w*|subscri\w*|toolbar|widget)\b"
 )
+# Names that tell what an element has, its state or its topic, not what it is: has-sidebar, comments-open, layout--sidebar.
+MODIFIERS = re.compile(
+    r"(?<![^\s\"'])(?:(?:has|no|with|without|show|hide|category|tag|format)[-_][^\s\"']+|"
+    r"[^\s\"']*[^\s\"'_-][-_](?:open|closed|enabled|disabled)(?![^\s\"']))|--[^\s\"']*"
+)
 TOKENS = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 QUOTED = re.compile("\"[^\"]*\"|'[^']*'")
@@ -76,35 +81,46 @@ class Element:
     inside: int = 0
     hidden: bool = False
     link: bool = False
+    wrapper: bool = False  # marked as surroundings, but an article may still begin in it
+
 
+def _opened(name: str, attributes: str, parent: Element, begun: bool) -> Element:
+    """The element that a start tag opens within ``parent``; ``begun`` if text of an article came before.
 
-def _opened(name: str, attributes: str, parent: Element) -> Element:
-    """The element that a start tag opens within ``parent``."""
-    marks = " ".join(NAMED.findall(attributes)).lower().replace("_", "-")
+    What is marked before that may be a wrapper of the whole page, so an article or main
+    element in it counts. Later ones hold comments or other articles' teasers.
+    """
+    marks = MODIFIERS.sub(" ", " ".join(NAMED.findall(attributes)).lower()).replace("_", "-")
     marked = name not in ("html", "body", "main") and MARKS.search(marks)
-    inside = parent.inside
-    if name in SURROUNDINGS or marked or (name == "header" and inside != 1):
+    inside, wrapper = parent.inside, parent.wrapper
+    if name in SURROUNDINGS or (name == "header" and inside != 1):
+        inside, wrapper = -1, False
+    elif marked:
+        wrapper = name != "article" and (wrapper or (inside >= 0 and not begun))
         inside = -1
-    elif name in ("article", "main") and inside == 0:
-        inside = 1
+    elif name in ("article", "main") and (inside == 0 or wrapper):
+        inside, wrapper = 1, False
     hidden = parent.hidden or name in HIDDEN or "hidden" in QUOTED.sub("", attributes).lower().split()
-    return Element(name, inside, hidden, parent.link or name == "a")
+    return Element(name, inside, hidden, parent.link or name == "a", wrapper)
 
 
 def split_blocks(html: str) -> list[Block]:
     """The non-empty blocks of a page in page order, with white space and references resolved."""
-    blocks, path, open_names, at = [Block(0)], [Element()], Counter(), 0
+    blocks, path, open_names, at, begun = [Block(0)], [Element()], Counter(), 0, False
 
     def close(i: int, j: int | None = None) -> None:
         open_names.subtract(e.name for e in path[i:j])
         del path[i:j]
 
     def add(raw: str) -> None:
+        nonlocal begun
         if raw and not path[-1].hidden:
             text = unescape(raw)
             blocks[-1].pieces.append(text)
             if path[-1].link:
                 blocks[-1].linked += len("".join(text.split()))
+            elif path[-1].inside > 0 and len(text.strip()) >= LENGTH:
+                begun = True
 
     while at < len(html):
         tag = TOKENS.search(html, at)
@@ -132,7 +148,7 @@ def split_blocks(html: str) -> list[Block]:
                 i = max(i for i, e in enumerate(path) if e.name == "p")
                 if not any(e.name in BLOCKS for e in path[i + 1 :]):
                     close(i)
-            path.append(_opened(name, tag[3], path[-1]))
+            path.append(_opened(name, tag[3], path[-1], begun))
             open_names[name] += 1
         if name in BLOCKS:
             blocks.append(Block(path[-1].inside, path[-1].name in HEADINGS))

@@ -26,6 +26,20 @@ def test_pages_without_sections_go_by_their_blocks():
     assert main_text(page) == f"Heading\n\n{LONG}\n\nYes.\n\n{LONG}"
 
 
+def test_articles_in_marked_wrappers_stay():
+    article = f"<article><p>{LONG}</p></article>"
+    for name in ("content has-sidebar", "no_sidebar", "layout--sidebar", "post comments-open", "category-social"):
+        assert main_text(f'<div class="{name}"><p>{LONG}</p></div>') == LONG, name
+        assert main_text(f'<article class="{name}"><p>{LONG}</p></article>') == LONG, name
+    for name in ("sidebar-right", "social", "share widget"):
+        assert main_text(f'<div class="{name}"><div>{article}</div></div>') == LONG, name
+        assert main_text(f'<div class="{name}"><main><p>{LONG}</p></main></div>') == LONG, name
+        assert main_text(f'<div class="{name}"><p>{LONG}</p></div>') == "", name
+    teasers = f'<div class="related">{article}</div><aside>{article}</aside><div id="comments"><article class="comment"><p>{LONG}</p></article></div>'
+    assert main_text(f"<main>{article}{teasers}</main>{teasers}") == LONG
+    assert main_text(f'<div class="sidebar--open"><p>{LONG}</p></div>') == ""
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain", "<", "<p", "<!-- open", "</div></p></b>", "<script>", "<p>" * 20000, "<b><i>" * 3000 + "x"]
     table = spark.createDataFrame([(p,) for p in pages], "html string").select(extract_text("html").alias("t"))
