@@ -109,11 +109,17 @@ def _word_keys(word: str) -> set[str]:
 
 
 def word_graph(texts: list[str], found: list[dict[str, list[Span]]]) -> Graph:
-    """The graph of all words with a digit or an at sign; links grow with the words, not their pairs."""
+    """The graph of all words with a digit or an at sign; links grow with the words, not their pairs.
+
+    A word that repeats is linked to its mention before, and to the latest one that a format
+    covers or else the first to come, so that evidence needn't pass through all between.
+    """
     spans, owner, features, labels, links = [], [], [], [], []
     for t, (text, kinds) in enumerate(zip(texts, found)):
         known = sorted((a, b, 1 + KINDS.index(k)) for k, at in kinds.items() for a, b in at)
         seen: dict[str, int] = {}
+        sure: dict[str, int] = {}  # the latest mention that a format covers
+        waiting: dict[str, list[int]] = {}  # mentions before the first such one
         place = 0
         for match in _WORD.finditer(text) if _MARK.search(text) else ():
             i, (start, end) = len(spans), match.span()
@@ -123,9 +129,17 @@ def word_graph(texts: list[str], found: list[dict[str, list[Span]]]) -> Graph:
             if i and owner[-1] == t and text[spans[-1][1] : start].isspace() and start - spans[-1][1] == 1:
                 links.append((i - 1, i, 0))
             for key in _word_keys(match[0]):
-                if key in seen:
-                    links.append((seen[key], i, 1))
+                before = seen.get(key)
+                if before is not None:
+                    links.append((before, i, 1))
                 seen[key] = i
+                if covered:
+                    links += [(w, i, 1) for w in waiting.pop(key, ()) if w != before]
+                    sure[key] = i
+                elif key not in sure:
+                    waiting.setdefault(key, []).append(i)
+                elif sure[key] != before:
+                    links.append((sure[key], i, 1))
             spans.append((start, end))
             owner.append(t)
             features.append(_word_features(match[0]))
@@ -147,7 +161,7 @@ class Field:
         labels = len(KINDS) + 1
         own = graph.features @ self.words
         known = graph.labels > 0
-        own[known] = np.where(np.arange(labels) == graph.labels[known, None], 0, -50.0)
+        own[known] = np.where(np.arange(labels) == graph.labels[known, None], 0, -1e9)  # whatever its many links say
         one, two, kind = graph.links.T
         source, target = np.concatenate([one, two]), np.concatenate([two, one])
         potential = np.concatenate([self.pairs[kind], self.pairs[kind].transpose(0, 2, 1)])

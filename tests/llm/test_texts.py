@@ -88,6 +88,14 @@ def test_repeated_mentions_get_the_same_label():
     assert not any(clean.values())
 
 
+def test_far_mentions_get_the_label_of_the_covered_one():
+    # An invented number, whose short form alone resembles an IP address.
+    field = fit_field(CALLS)
+    full, again = "Call +1 (212) 555-0143 now.", " Then try 555.0143 again." * 50
+    for _, spans in find_spans([full + again, again + " " + full], field):
+        assert {k: len(v) for k, v in spans.items()} == {"email": 0, "ip": 0, "card": 0, "phone": 51}
+
+
 def test_messages_agree_with_exact_probabilities():
     """On a chain, message passing gives the marginals of trying all labellings."""
     from itertools import product
