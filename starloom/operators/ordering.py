@@ -50,10 +50,17 @@ def sample_exact_n(
 
 
 def with_group_row_number(
-    df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], name: str = "row_no"
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order: Sequence[Column],
+    name: str = "row_no",
+    number_type: str = "int",
+    size_name: str | None = None,
 ) -> DataFrame:
     """Number rows 1..n within each group in ``order`` (a total order within groups).
 
+    With ``size_name``, a column of that name holds n. No group column may be null.
+
     Like :func:`with_row_number`, but a group may span many range partitions: each
     (partition, group) pair contributes its row count, and a group's offset in a
     partition is the sum of its counts in earlier partitions. No group is ever
@@ -66,12 +73,15 @@ def with_group_row_number(
     local = F.col("_rid").bitwiseAND((1 << _LOCAL_BITS) - 1)
     stats = tagged.groupBy(part, *keys).agg(F.count(F.lit(1)).alias("_n"), F.min(local).alias("_first"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    stats = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    if size_name:
+        stats = stats.withColumn(size_name, F.sum("_n").over(Window.partitionBy(*keys)))
+    stats = stats.drop("_n")
     numbered = tagged.withColumn("_part", F.shiftright(F.col("_rid"), _LOCAL_BITS)).join(
         stats, ["_part", *group_cols]
     )
     row_no = F.col("_offset") + local - F.col("_first") + 1
-    return numbered.withColumn(name, row_no.cast("int")).drop("_rid", "_part", "_offset", "_first")
+    return numbered.withColumn(name, row_no.cast(number_type)).drop("_rid", "_part", "_offset", "_first")
 
 
 def sample_exact_n_per_group(
