@@ -35,10 +35,15 @@ def in_id_order(docs: DataFrame, descending: bool = False) -> DataFrame:
     return tied.repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc_id", "text")
 
 
-def tokenizer_text(name: str, folder: str | None = None) -> str:
-    """A tokenizer's JSON, read by the driver program so that executors need no copy of the file.
+def tokenizer_bytes(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer's file, read by the driver program so that executors need no copy of it.
 
     ``folder`` defaults to the environment variable TOKENIZER_DIR.
     """
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
+
+
+def tokenizer_text(name: str, folder: str | None = None) -> str:
+    """A tokenizer's JSON; see :func:`tokenizer_bytes`."""
+    return tokenizer_bytes(name, folder).decode("utf-8")
