@@ -12,7 +12,9 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +28,17 @@ from starloom.session import ship_package, stored
 
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Characters of the texts that are aligned together.
-BATCH = 1_000_000
+BATCH = 500_000
 #: Runs of text whose ids are remembered.
 KNOWN = 400_000
 #: Counts of linked ids are sent to every task up to this many rows of 16 bytes, beyond it joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
 
-# Runs that begin with a space after a character that is none, where tokens of both tokenizers part.
-RUNS = re.compile(r" +[^ ]*(?:(?<=\s) +[^ ]*)*")
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+# Runs of text between which tokens of both tokenizers part: a space and a word of Latin letters, or
+# else what comes up to the next space that follows a character other than white space.
+RUNS = re.compile(rf" [{LATIN}]++(?!\w)| *[^ ]+(?:(?<=\s) +[^ ]*)*| +")
+WORD = re.compile(f" [{LATIN}]+")
 ALIGNED = """doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string,
     links array<struct<a: int, b: int, times: bigint>>, partial_counts array<struct<a: int, b: int, n_docs: bigint>>"""
 LINK = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32()), ("times", pa.int64())]))
@@ -53,9 +58,13 @@ class Runs(dict):
         if len(self) > KNOWN:
             self.clear()
         new = [r for r in runs if r not in self]
-        for run, ids in zip(new, self.encode(new)):
-            same = b"".join([self.token_bytes[i] for i in ids]) == run.encode("utf-8")
-            self[run] = np.array(ids, np.int32).tobytes() if same else None
+        encoded = self.encode(new)
+        same = self._bytes(chain.from_iterable(encoded)) == "".join(new).encode("utf-8")
+        for run, ids in zip(new, encoded):
+            self[run] = array("i", ids).tobytes() if same or self._bytes(ids) == run.encode("utf-8") else None
+
+    def _bytes(self, ids: Iterable[int]) -> bytes:
+        return b"".join(map(self.token_bytes.__getitem__, ids))
 
 
 def byte_level(tokenizer_json: str) -> Runs:
@@ -67,11 +76,21 @@ def byte_level(tokenizer_json: str) -> Runs:
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    octets = {c: b for b, c in enumerate(byte_letters())}
+    letters = byte_letters()
+    octets = {c: b for b, c in enumerate(letters)}
     token_bytes = [b""] * tokenizer.get_vocab_size()
     for token, i in tokenizer.get_vocab(with_added_tokens=False).items():
         token_bytes[i] = bytes(octets[c] for c in token)
-    return Runs(token_bytes, lambda runs: [e.ids for e in tokenizer.encode_batch_fast(runs, add_special_tokens=False)])
+    latin = {c: "".join(letters[b] for b in chr(c).encode()) for c in (ord(" "), *range(0xC0, 0x250))}
+    model = tokenizer.model
+
+    def encode(runs: list[str]) -> list[list[int]]:
+        # A space and letters are one word to the tokenizer, so the model takes them as they are.
+        others = [r for r in runs if not WORD.fullmatch(r)]
+        found = dict(zip(others, (e.ids for e in tokenizer.encode_batch_fast(others, add_special_tokens=False))))
+        return [found[r] if r in found else [t.id for t in model.tokenize(r.translate(latin))] for r in runs]
+
+    return Runs(token_bytes, encode)
 
 
 def pieces(model: bytes) -> Runs:
