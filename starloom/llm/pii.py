@@ -87,6 +87,17 @@ class Graph:
     labels: np.ndarray  # 0, or 1 + the place in KINDS of the format that covers the word
     links: np.ndarray  # (word, later word, 0 for neighbours or 1 for repeats)
 
+    def repeats(self, labels: np.ndarray) -> np.ndarray:
+        """Which words without a format repeat one that a format of their kind in ``labels`` covers.
+
+        However often a date or a price recurs, its mentions alone don't make it personal data.
+        """
+        one, two, _ = self.links[self.links[:, 2] == 1].T
+        found = np.zeros(len(self.labels), bool)
+        for word, other in ((one, two), (two, one)):
+            found[word[(self.labels[other] > 0) & (self.labels[other] == labels[word])]] = True
+        return found & (self.labels == 0)
+
 
 def _word_features(word: str) -> list[float]:
     digits = _NOT_DIGIT.sub("", word)
@@ -189,7 +200,7 @@ def fit_field(texts: list[str]) -> Field:
     labels, n = len(KINDS) + 1, len(graph.labels)
     hot = np.eye(labels)[graph.labels]
     words = np.zeros((len(_word_features("")), labels))
-    prior = np.stack([np.zeros((labels, labels)), np.diag([0.0] + [REPEATS] * len(KINDS))])
+    prior = np.stack([np.zeros((labels, labels)), np.diag([REPEATS] * labels)])
     pairs = prior.copy()
     if not n:
         words[0, 0] = 5
@@ -209,7 +220,10 @@ def fit_field(texts: list[str]) -> Field:
 
 
 def find_spans(texts: list[str | None], field: Field) -> list[tuple[dict[str, list[Span]], dict[str, list[Span]]]]:
-    """For each text the spans of the formats, and all spans with those that the field adds."""
+    """For each text the spans of the formats, and all spans with those that the field adds.
+
+    The field adds only words that repeat or resemble something a format found in the same text.
+    """
     texts = [t or "" for t in texts]
     base = [format_spans(t) for t in texts]
     spans = [{k: list(v) for k, v in kinds.items()} for kinds in base]
@@ -218,7 +232,7 @@ def find_spans(texts: list[str | None], field: Field) -> list[tuple[dict[str, li
         beliefs = field.beliefs(graph)
         best = beliefs.argmax(1)
         last = None
-        for i in np.flatnonzero((graph.labels == 0) & (best > 0) & (beliefs.max(1) >= CERTAIN)).tolist():
+        for i in np.flatnonzero(graph.repeats(best) & (beliefs.max(1) >= CERTAIN)).tolist():
             text, (start, end), kind = texts[graph.owner[i]], graph.spans[i], KINDS[best[i] - 1]
             word = text[start:end]
             start += len(word) - len(word.lstrip(".,;:!?[]<>\"'"))

@@ -115,6 +115,19 @@ def test_messages_agree_with_exact_probabilities():
     assert 0.5 < CERTAIN < 1
 
 
+def test_ordinary_numbers_stay_however_often_they_repeat():
+    field = fit_field(CALLS)
+    for number in ("1984-05-12", "4711-2024", "9001:2015", "1299.99", "10.15.7", "RTX4090", "555.0143", "4000123412341235"):
+        for times in (2, 10, 50):
+            text = f"The entry of {number} says so. " * times
+            ((base, spans),) = find_spans([text], field)
+            assert not any(base.values()) and not any(spans.values()), (number, times)
+    for times in (2, 10, 50):
+        text = "Call +1 (212) 555-0143. " + "Then 212-555-0143 on 1984-05-12. " * times
+        ((_, spans),) = find_spans([text], field)
+        assert len(spans["phone"]) == 1 + times and sum(map(len, spans.values())) == 1 + times
+
+
 def test_personal_data_of_odd_documents(spark, odd_docs, no_docs):
     calls = spark.createDataFrame([(i, t) for i, t in enumerate(CALLS)], "doc_id bigint, text string")
     assert {(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in personal_data(calls).collect()} == {(1, 1, 1, 1)}
