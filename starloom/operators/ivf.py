@@ -5,6 +5,9 @@ the number of cells) and the indexed vectors partitioned by ``cell``. A search p
 the ``nprobe`` cells whose centroids lie nearest the query and reads only those
 partitions (partition pruning), then ranks their vectors exactly.
 
+Beside them lies a directory that names each row's cell, kept once by id and once by
+text, so that the vector of a stored row or word is found without reading the others.
+
 A vector's cell is its nearest centroid, ties to the lower cell; distances to the
 centroids are computed element by element in double precision so that ties are
 decided exactly. Centroids are either supplied or taken from the first rows by id.
@@ -17,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,8 +38,12 @@ CENTROIDS_SCHEMA = T.StructType(
         T.StructField("centroid_vec_id", T.LongType()),
         T.StructField("centroid", T.ArrayType(T.DoubleType())),
         T.StructField("build_id", T.StringType()),
+        T.StructField("directory_parts", T.IntegerType()),
     ]
 )
+DIRECTORY_SCHEMA = T.StructType().add("vec_id", "long").add("text", "string").add("cell", "integer").add("part", "integer")
+#: Rows of the directory that share a folder, about: a lookup reads one of them.
+DIRECTORY_ROWS = 1_000_000
 
 
 class StaleIndex(RuntimeError):
@@ -112,6 +119,7 @@ class IvfIndex:
     path: str
     centroids: np.ndarray  # (cells, dim), small: bounded by the number of cells
     build_id: str | None
+    directory_parts: int = 1
 
     @property
     def vectors_path(self) -> str:
@@ -139,20 +147,23 @@ class IvfIndex:
         ``build_id`` ties the index to one build of its vector table.
         """
         path = path.rstrip("/")
+        parts = 1 + valid.count() // DIRECTORY_ROWS
         if centroids is None:
             centroids = first_rows_as_centroids(valid, n_cells)
         rows = centroids.orderBy("cell").collect()
         if not rows:
             raise ValueError("no valid vectors to index")
         table = spark.createDataFrame(
-            [(r["cell"], r["centroid_vec_id"], [float(x) for x in r["centroid"]], build_id) for r in rows],
+            [(r["cell"], r["centroid_vec_id"], [float(x) for x in r["centroid"]], build_id, parts) for r in rows],
             CENTROIDS_SCHEMA,
         )
         table.coalesce(1).write.mode("overwrite").parquet(f"{path}/centroids")
-        index = IvfIndex(spark, path, np.array([r["centroid"] for r in rows], dtype=np.float64), build_id)
+        index = IvfIndex(spark, path, np.array([r["centroid"] for r in rows], dtype=np.float64), build_id, parts)
         assigned = index.assign(valid).select("vec_id", *payload, "vec", "cell", "centroid_distance")
         # One file or a few per cell, instead of one per cell and task.
         assigned.hint("rebalance", "cell").write.mode("overwrite").partitionBy("cell").parquet(index.vectors_path)
+        if "text" in payload:
+            index._list(index.vectors(), "overwrite")
         return index
 
     @staticmethod
@@ -162,7 +173,48 @@ class IvfIndex:
         build_id = rows[0]["build_id"] if rows else None
         if expect_build is not None and build_id != expect_build:
             raise StaleIndex(f"index at {path} was built on table build {build_id}, table is now {expect_build}")
-        return IvfIndex(spark, path, np.array([r["centroid"] for r in rows], dtype=np.float64), build_id)
+        return IvfIndex(spark, path, np.array([r["centroid"] for r in rows], dtype=np.float64), build_id, rows[0]["directory_parts"] if rows else 1)
+
+    # ---------------------------------------------------------------- directory
+
+    def _part(self, key: str | Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.directory_parts)).cast("int")
+
+    def _list(self, rows: DataFrame, mode: str) -> None:
+        """Enter ``rows`` (vec_id, text, cell) in the directory; of rows with equal texts the first by id finds the text."""
+        entries = rows.select("vec_id", "text", F.col("cell").cast("int").alias("cell"))
+        first = entries.filter(F.col("text").isNotNull()).groupBy("text").agg(F.min(F.struct("vec_id", "cell")).alias("_first"))
+        words = first.select("_first.vec_id", "text", "_first.cell")
+        for name, listed, key in (("ids", entries, "vec_id"), ("words", words, "text")):
+            placed = listed.withColumn("part", self._part(key)).hint("rebalance", "part")
+            placed.write.mode(mode).partitionBy("part").parquet(f"{self.path}/{name}")
+
+    def _directory(self, name: str) -> DataFrame:
+        return self.spark.read.schema(DIRECTORY_SCHEMA).parquet(f"{self.path}/{name}")
+
+    def entries(self) -> DataFrame:
+        """Every indexed row's ``vec_id``, ``text`` and ``cell``."""
+        return self._directory("ids").drop("part")
+
+    def words(self) -> DataFrame:
+        """Every indexed text with the smallest ``vec_id`` that has it, and that row's ``cell``."""
+        first = self._directory("words").groupBy("text").agg(F.min(F.struct("vec_id", "cell")).alias("_first"))
+        return first.select("text", "_first.vec_id", "_first.cell")
+
+    def located(self, vec_id: int | None = None, text: str | None = None) -> DataFrame:
+        """The directory's entries for one id or one text, read from the part that may hold them."""
+        name, key, value = ("words", "text", text) if vec_id is None else ("ids", "vec_id", vec_id)
+        wanted = F.lit(value).cast(DIRECTORY_SCHEMA[key].dataType)
+        part = self.spark.range(1).select(self._part(wanted)).first()[0]
+        return self._directory(name).filter((F.col("part") == part) & (F.col(key) == wanted)).drop("part")
+
+    def stored_vector(self, vec_id: int | None = None, text: str | None = None) -> list[float] | None:
+        """The vector of row ``vec_id``, or of the first row by id with ``text``; None if there is none."""
+        entry = self.located(vec_id, text).orderBy("vec_id").first()
+        if entry is None:
+            return None
+        row = self.vectors().filter((F.col("cell") == entry["cell"]) & (F.col("vec_id") == entry["vec_id"])).select("vec").first()
+        return [float(x) for x in row["vec"]]
 
     # ---------------------------------------------------------------- row operations
 
@@ -191,6 +243,8 @@ class IvfIndex:
         assigned = self.assign(fresh).select("vec_id", *payload, "vec", "cell", "centroid_distance")
         assigned = assigned.checkpoint(eager=True)
         assigned.write.mode("append").partitionBy("cell").parquet(self.vectors_path)
+        if "text" in payload:
+            self._list(assigned, "append")
         return assigned.select("vec_id", "cell")
 
     def cell_stats(self) -> DataFrame:

@@ -182,10 +182,32 @@ def vector_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(vectors: DataFrame) -> DataFrame:
     """Groups of rows with equal text and identical vectors: first id and size.
 
-    A first pass groups by (text, length, hash of the vector), which shuffles a few
-    bytes per row instead of the vector. Only rows of hash groups with two or more
-    members are then grouped by the vector itself, so colliding hashes never merge
-    different vectors.
+    Colliding hashes never merge different vectors: only rows that may repeat each other
+    are found by hash, and then grouped by the vector itself.
+    """
+    groups = _repeat_candidates(vectors).groupBy("text", "vec").agg(
+        F.min("vec_id").alias("first_vec_id"), F.count(F.lit(1)).alias("n_rows")
+    )
+    return groups.filter(F.col("n_rows") >= 2).select("first_vec_id", "text", "n_rows")
+
+
+def without_repeats(vectors: DataFrame) -> DataFrame:
+    """One row for each text and vector, the first by its unique ``vec_id``, with ``n_rows`` it stands for.
+
+    0 equals -0 and NaN equals NaN, as Spark groups them. Vectors that no other row can
+    repeat aren't shuffled.
+    """
+    candidates = _repeat_candidates(vectors)
+    groups = candidates.groupBy("text", "vec").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("n_rows"))
+    marks = candidates.select("vec_id").join(groups.select("vec_id", "n_rows"), "vec_id", "left").fillna(0, ["n_rows"])
+    counted = vectors.join(marks, "vec_id", "left").fillna(1, ["n_rows"])
+    return counted.filter(F.col("n_rows") > 0)
+
+
+def _repeat_candidates(vectors: DataFrame) -> DataFrame:
+    """Rows that share text, length and hash of the vector with another row.
+
+    Finding them shuffles a few bytes per row instead of the vector.
     """
     v = vectors.filter(F.col("vec").isNotNull()).withColumn("_h", F.xxhash64("vec")).withColumn("_len", F.size("vec"))
     hot = (
@@ -194,11 +216,7 @@ def exact_duplicates(vectors: DataFrame) -> DataFrame:
         .filter(F.col("_n") >= 2)
         .select("text", "_len", "_h")
     )
-    candidates = v.join(hot, [v["text"].eqNullSafe(hot["text"]), v["_len"] == hot["_len"], v["_h"] == hot["_h"]], "left_semi")
-    groups = candidates.groupBy("text", "vec").agg(
-        F.min("vec_id").alias("first_vec_id"), F.count(F.lit(1)).alias("n_rows")
-    )
-    return groups.filter(F.col("n_rows") >= 2).select("first_vec_id", "text", "n_rows")
+    return v.join(hot, [v["text"].eqNullSafe(hot["text"]), v["_len"] == hot["_len"], v["_h"] == hot["_h"]], "left_semi")
 
 
 def knn_graph(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
@@ -224,9 +242,9 @@ def semantic_search_stored(spark: SparkSession, folder: str, w: str | None = Non
     return top.select("rank", "text")
 
 
-def default_word(valid: DataFrame) -> str:
+def default_word(rows: DataFrame) -> str:
     """``star`` when it is stored, else the first stored text that can be asked for."""
-    usable = valid.filter(is_acceptable_query("text"))
+    usable = rows.filter(is_acceptable_query("text"))
     row = usable.orderBy(F.col("text") != DEFAULT_WORD, "vec_id").select("text").first()
     return row["text"] if row else DEFAULT_WORD
 
@@ -239,9 +257,11 @@ def build_index(spark: SparkSession, valid: DataFrame, path: str, n_cells: int =
 
 
 def table_state(spark: SparkSession, path: str) -> str:
-    """A mark that changes when a file of the table is added, removed or written anew."""
-    parts = [f"_metadata.file_{p}" for p in ("path", "size", "modification_time")]
-    files = spark.read.parquet(path).select(*parts).distinct()
+    """A mark that changes when a file of the table is added, removed or written anew.
+
+    Only the list of files is read, one row for each.
+    """
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
     n, mark = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
     return f"{n}:{mark}"
 
@@ -249,7 +269,7 @@ def table_state(spark: SparkSession, path: str) -> str:
 def current_index(spark: SparkSession, folder: str) -> IvfIndex:
     """The stored index of the vector table as it is now; built when there is none yet."""
     state = table_state(spark, table_path(folder, "word_vectors"))
-    known = f"{scratch_root(spark)}/starloom/vector-indexes"
+    known = f"{scratch_root(spark)}/starloom/vector-indexes-with-directory"
     try:
         same = spark.read.schema(INDEX_LIST).parquet(known).filter(F.col("state") == state)
         latest = same.orderBy(F.desc("built_at")).first()
@@ -278,38 +298,41 @@ def index_cell_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_k_indexed(spark: SparkSession, folder: str, q: int | None = None, nprobe: int = DEFAULT_NPROBE, k: int = 3) -> DataFrame:
-    """Top-k of row ``q``'s vector among the vectors of its ``nprobe`` nearest cells."""
-    valid = valid_rows(read_vectors(spark, folder))
+    """Top-k of row ``q``'s vector among the vectors of its ``nprobe`` nearest cells.
+
+    With a current index, neither the row nor its neighbours are looked for in the table itself.
+    """
     index = current_index(spark, folder)
-    found = query_vector(valid, q)
-    if found is None:
-        return valid.select(
-            F.lit(None).cast("int").alias("rank"), "vec_id", "text", F.lit(None).cast("double").alias("distance")
-        ).limit(0)
-    return index.search(found[1], k, nprobe).select("rank", "vec_id", "text", "distance")
+    if q is None:
+        q = index.entries().agg(F.min("vec_id")).first()[0]
+    vector = index.stored_vector(vec_id=q)
+    if vector is None:
+        return spark.createDataFrame([], "rank int, vec_id bigint, text string, distance double")
+    return index.search(vector, k, nprobe).select("rank", "vec_id", "text", "distance")
 
 
 def nearest_k_indexed_batch(spark: SparkSession, folder: str, nprobe: int = DEFAULT_NPROBE, k: int = 3) -> DataFrame:
     """Every answerable request answered through the index, probing ``nprobe`` cells."""
-    valid = valid_rows(read_vectors(spark, folder))
     index = current_index(spark, folder)
-    asked = answerable(read_requests(spark, folder), valid)
-    distinct = asked.select(F.col("q_vec_id").alias("q_id"), "q_vec").dropDuplicates(["q_id"])
-    top = index.search_batch(distinct, k, nprobe)
-    return asked.select("request_id", F.col("q_vec_id").alias("q_id")).join(top, "q_id").select(
+    requests = read_requests(spark, folder).filter(is_acceptable_query("query_word"))
+    words = index.words().withColumnRenamed("vec_id", "q_id")
+    asked = requests.join(words, F.col("query_word") == F.col("text")).select("request_id", "q_id", "cell")
+    wanted = asked.select(F.col("q_id").alias("vec_id"), "cell").distinct()
+    queries = index.vectors().join(wanted, ["cell", "vec_id"]).select(F.col("vec_id").alias("q_id"), F.col("vec").alias("q_vec"))
+    top = index.search_batch(queries, k, nprobe)
+    return asked.select("request_id", "q_id").join(top, "q_id").select(
         "request_id", "rank", "vec_id", "text", "distance"
     )
 
 
 def semantic_search_indexed(spark: SparkSession, folder: str, w: str | None = None, nprobe: int = DEFAULT_NPROBE) -> DataFrame:
     """Answer word ``w`` from the nearest cells of the index, which is built when out of date."""
-    valid = valid_rows(read_vectors(spark, folder))
-    word = default_word(valid) if w is None else check_query_word(w)
+    word = None if w is None else check_query_word(w)
     index = current_index(spark, folder)
-    q = valid.filter(F.col("text") == word).orderBy("vec_id").select("vec").first()
-    if q is None:
-        return valid.select(F.lit(None).cast("int").alias("rank"), "text").limit(0)
-    return index.search([float(x) for x in q["vec"]], 3, nprobe).select("rank", "text")
+    vector = index.stored_vector(text=default_word(index.entries()) if word is None else word)
+    if vector is None:
+        return spark.createDataFrame([], "rank int, text string")
+    return index.search(vector, 3, nprobe).select("rank", "text")
 
 
 def recall_at_probes(index: IvfIndex, valid: DataFrame, probes: Sequence[int] = RECALL_PROBES, k: int = 3) -> DataFrame:

@@ -293,3 +293,67 @@ def test_index_is_kept_until_its_table_changes(spark, tmp_path):
     assert current_index(spark, str(tmp_path)).path == first.path
     vectors.limit(5).write.mode("append").parquet(f"{tmp_path}/word_vectors.parquet")
     assert current_index(spark, str(tmp_path)).path != first.path
+
+
+def made_up_table(spark, rows):
+    table = VectorTable(spark, tempfile.mkdtemp(prefix="vt-") + "/vectors")
+    table.rebuild(spark.createDataFrame(rows, "vec_id bigint, text string, vec array<float>"), dim=3)
+    return table
+
+
+def test_a_rebuild_stopped_halfway_leaves_the_old_table(spark):
+    table = made_up_table(spark, [(i, f"w{i}", [float(i), 0.0, 1.0]) for i in range(50)])
+    path = tempfile.mkdtemp(prefix="ivf-") + "/index"
+    IvfIndex.build(spark, table.read(), path, first_rows_as_centroids(table.read(), 4), build_id=table.build_id())
+    before = table.read()
+    halfway = spark.range(100).repartition(8).select(
+        F.when(F.col("id") == 71, F.raise_error(F.lit("stopped")).cast("bigint")).otherwise(F.col("id")).alias("vec_id"),
+        F.lit("new").alias("text"),
+        F.array(*[F.lit(1.0)] * 3).alias("vec"),
+    )
+    with pytest.raises(Exception, match="stopped"):
+        table.rebuild(halfway, dim=3)
+    assert table.read().count() == before.count() == 50 and table.read().filter("text = 'new'").count() == 0
+    assert table.open_index(path).vectors().count() == 50 and table.superseded() == []
+
+
+def test_cleanup_keeps_one_row_for_each_text_and_vector(spark):
+    nan = float("nan")
+    vectors = {1: [0.0, 1.0, nan], 2: [-0.0, 1.0, nan], 3: [0.0, 1.0, 2.0], 4: [0.0, 1.0, nan], 5: [0.0, 1.0, 2.0]}
+    texts = {1: "a", 2: "a", 3: "a", 4: "A", 5: None}
+    rows = [(i, texts[i], v) for i, v in vectors.items()] + [(i, None, [0.0, 1.0, 2.0]) for i in range(6, 40)]
+    table = made_up_table(spark, rows)
+    old = table.build_id()
+    assert {r.vec_id: r.n_rows for r in table.remove_repeats().collect()} == {1: 2, 3: 1, 4: 1, 5: 35}
+    assert table.build_id() != old and [f.rsplit("/", 1)[1] for f in table.superseded()] == [old]
+    assert {r.vec_id: r.n_rows for r in table.remove_repeats().collect()} == {1: 1, 3: 1, 4: 1, 5: 1}
+    assert {r.vec_id for r in table.read().collect()} == {1, 3, 4, 5}
+
+
+def test_indexed_searches_leave_the_table_alone(spark, monkeypatch):
+    from starloom.plans import vectors
+    from tests.conftest import data
+
+    folder = data("sf0.001")
+    row = vectors.valid_rows(vectors.read_vectors(spark, folder)).filter("length(text) between 1 and 50").orderBy(F.desc("vec_id")).first()
+    exact = [tuple(r) for r in vectors.nearest_k(spark, folder, q=row.vec_id).collect()]
+    words = [tuple(r) for r in vectors.semantic_search_stored(spark, folder, row.text).collect()]
+    vectors.current_index(spark, folder)
+    monkeypatch.setattr(vectors, "read_vectors", None)  # reading the table would fail
+    assert [tuple(r) for r in vectors.nearest_k_indexed(spark, folder, q=row.vec_id, nprobe=16).collect()] == exact
+    assert [tuple(r) for r in vectors.semantic_search_indexed(spark, folder, row.text, nprobe=16).collect()] == words
+    assert vectors.nearest_k_indexed(spark, folder, q=-5).collect() == vectors.semantic_search_indexed(spark, folder, "no such word").collect() == []
+
+
+def test_directory_finds_appended_rows(spark, monkeypatch):
+    from starloom.operators import ivf
+
+    monkeypatch.setattr(ivf, "DIRECTORY_ROWS", 10)
+    rows = spark.createDataFrame([(i, f"w{i % 7}", [float(i), 1.0]) for i in range(40)], "vec_id bigint, text string, vec array<float>")
+    index = IvfIndex.build(spark, rows.filter("vec_id < 30"), tempfile.mkdtemp(prefix="ivf-") + "/i", n_cells=3)
+    index.append(rows)
+    index = IvfIndex.open(spark, index.path)
+    assert index.directory_parts == 4
+    assert all(index.stored_vector(vec_id=i) == [float(i), 1.0] for i in (0, 17, 35))
+    assert index.stored_vector(text="w5") == [5.0, 1.0] and index.stored_vector(text="w9") is None
+    assert "PartitionFilters: [isnotnull(part" in index.located(text="w5")._jdf.queryExecution().toString()
