@@ -2,9 +2,9 @@
 
 A keyed table is a Parquet folder partitioned by ``load_id``, to which loads only
 append. Stored rows are never updated or replaced: a load adds the keys that are not
-stored yet, found with an anti join on the key columns (only those columns are
-scanned), so a rerun never doubles anything. A table has one writer at a time, like
-the daily job that feeds it.
+stored yet, found with an anti join on the key columns, so a rerun never doubles
+anything. Only those columns are scanned, and only of loads whose key filter may hold
+one of the new keys. A table has one writer at a time, like the daily job that feeds it.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.operators.key_filters import KeyFilters
+
 LOAD_COL = "load_id"
 REASON_COL = "reason"
 OUT_OF_RANGE = "out_of_range"
@@ -79,7 +81,9 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = tuple(key)
-        self._stored = T.StructType(list(schema.fields) + [T.StructField(LOAD_COL, T.StringType())])
+        load = T.StructField(LOAD_COL, T.StringType())
+        self._stored = T.StructType([*schema.fields, load])
+        self.key_filters = KeyFilters(spark, f"{self.path}_key_filters", self.key, load)
 
     @property
     def quarantine_path(self) -> str:
@@ -113,12 +117,17 @@ class KeyedTable:
         """Every stored row with the ``load_id`` that inserted it."""
         return self._scan()
 
-    def stored_keys(self) -> DataFrame:
-        return self._scan().select(*self.key)
+    def stored_keys(self, among: DataFrame) -> DataFrame:
+        """Stored keys, of all loads that may hold one of the keys in ``among``."""
+        return self.key_filters.relevant(self._scan(), among).select(*self.key)
+
+    def append_loads(self, rows: DataFrame) -> None:
+        """Append rows carrying a ``load_id`` column; nothing stored before is touched.
 
-    def append_loads(self, rows: DataFrame, path: str | None = None) -> None:
-        """Append rows carrying a ``load_id`` column; nothing stored before is touched."""
-        rows.write.mode("append").partitionBy(LOAD_COL).parquet(path or self.path)
+        ``rows`` are read more than once, so they must not depend on the table itself.
+        """
+        self.key_filters.add(rows)
+        rows.write.mode("append").partitionBy(LOAD_COL).parquet(self.path)
 
     def quarantine(self, rejected: DataFrame) -> None:
         """Keep rejected rows (with their ``load_id``) aside; a row that a load has there already is not doubled."""
@@ -132,14 +141,14 @@ class KeyedTable:
             old = old.distinct().alias("old")
             same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in rejected.columns]
             rejected = rejected.alias("new").join(old, same, "left_anti")
-        self.append_loads(rejected, self.quarantine_path)
+        rejected.write.mode("append").partitionBy(LOAD_COL).parquet(self.quarantine_path)
 
     def read_quarantine(self, schema: T.StructType) -> DataFrame:
         stored = T.StructType(list(schema.fields) + [T.StructField(LOAD_COL, T.StringType())])
         return self.spark.read.schema(stored).parquet(self.quarantine_path)
 
-    def new_rows(self, source: DataFrame, order: Sequence[str]) -> DataFrame:
-        """One row per key absent from the table: the first row of each key in ``order``.
+    def first_rows(self, source: DataFrame, order: Sequence[str]) -> DataFrame:
+        """The first row of each key in ``order``.
 
         ``min_by`` is a partial aggregate, so a key holding a large share of the rows is
         reduced on the map side before the shuffle.
@@ -148,8 +157,7 @@ class KeyedTable:
         first = source.groupBy(*self.key).agg(
             F.min_by(F.struct(*cols), F.struct(*[F.col(c) for c in order])).alias("_row")
         )
-        winners = first.select("_row.*")
-        return winners.join(self.stored_keys(), list(self.key), "left_anti")
+        return first.select("_row.*")
 
     def insert_or_ignore(self, source: DataFrame, load_id: str, order: Sequence[str]) -> DataFrame:
         """Append the first row of every new key as load ``load_id``; stored rows win.
@@ -158,9 +166,10 @@ class KeyedTable:
         whole table, this load's earlier rows included, so running a load again keeps
         what it stored and adds only what is new.
         """
+        first = self.first_rows(source, order).checkpoint(eager=True)  # read by the filters, then by the join
         # The new rows are computed from the table itself; a checkpoint fixes them
         # before the table changes.
-        fresh = self.new_rows(source, order).checkpoint(eager=True)
+        fresh = first.join(self.stored_keys(first), list(self.key), "left_anti").checkpoint(eager=True)
         self.append_loads(fresh.withColumn(LOAD_COL, F.lit(load_id)))
         return fresh
 

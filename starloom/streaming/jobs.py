@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from starloom.functions.vectors import is_valid_vector, vector_fault
 from starloom.operators import galaxy as G
+from starloom.operators.key_filters import KeyFilters
 from starloom.operators.keyed import KeyedTable
 from starloom.plans.roster import report_lines
 from starloom.plans.vectors import batch_search, read_vectors, valid_rows
@@ -63,16 +64,22 @@ def append_batch(df: DataFrame, path: str, batch_id: int, key: str) -> None:
     """Append the rows of a micro-batch whose ``key`` isn't stored yet.
 
     A replayed batch therefore adds nothing, and a stream that starts anew under another
-    checkpoint keeps what earlier ones stored.
+    checkpoint keeps what earlier ones stored. Keys are read only from batches whose filter
+    may hold one of the new ones.
     """
-    stored = read_batches(df.sparkSession, path, T.StructType([df.schema[key]]))
-    fresh = df.join(stored.distinct(), key, "left_anti").select(*df.columns)
-    fresh.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("bigint")).write.mode("append").partitionBy(BATCH_COL).parquet(path)
+    spark, batch = df.sparkSession, T.StructField(BATCH_COL, T.LongType())
+    filters = KeyFilters(spark, f"{path}_key_filters", [key], batch)
+    df = df.checkpoint(eager=True)
+    stored = filters.relevant(read_batches(spark, path, T.StructType([df.schema[key], batch])), df)
+    fresh = df.join(stored.select(key).distinct(), key, "left_anti").select(*df.columns)
+    fresh = fresh.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("bigint")).checkpoint(eager=True)
+    filters.add(fresh)
+    fresh.write.mode("append").partitionBy(BATCH_COL).parquet(path)
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows of every written micro-batch; empty when no batch produced a row yet."""
-    stored = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
+    stored = T.StructType([*[f for f in schema if f.name != BATCH_COL], T.StructField(BATCH_COL, T.LongType())])
     try:
         return spark.read.schema(stored).parquet(path).select(*schema.fieldNames())
     except AnalysisException as err:

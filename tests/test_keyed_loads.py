@@ -218,3 +218,30 @@ def test_runs_and_backfills_keep_rows_when_late_records_arrive(spark):
     for feed in (early, late, late):
         G.backfill(table, feed, runs)
         assert {"A", "B"} <= set(names_in(table)) and len(names_in(table)) <= 4
+
+
+def test_loads_without_the_new_keys_are_not_read(spark):
+    table = fresh_table(spark)
+    table.create_if_absent()
+    names = F.concat(F.lit("g"), F.col("id"))
+    rows = spark.range(20_000).select(names.alias("name"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in GALAXY_SCHEMA.fields[1:]])
+    loads = rows.withColumn("load_id", F.concat(F.lit("load-"), F.floor(F.substring("name", 2, 9).cast("int") / 500)))
+    table.append_loads(loads)
+    asked = rows.filter(F.col("name").isin("g1", "g2", "g7777")).unionByName(rows.limit(30).withColumn("name", F.concat(F.lit("new"), "name")))
+    skipped = table.key_filters.without(asked)
+    assert not {"load-0", "load-15"} & set(skipped) and len(skipped) > 30  # of 40 loads
+    read = table.stored_keys(asked)
+    assert read.count() == 500 * (40 - len(skipped)) and "PartitionFilters: [" in read._jdf.queryExecution().toString()
+    inserted = table.insert_or_ignore(asked.withColumn("at", F.lit(1)), "next", order=["at"])
+    assert inserted.count() == 30 and table.read().count() == 20_030
+    assert table.insert_or_ignore(asked.withColumn("at", F.lit(1)), "again", order=["at"]).count() == 0
+
+
+def test_loads_stored_without_filters_are_always_read(spark):
+    table = fresh_table(spark)
+    row = [("Stored", 1, 1, "Spiral", None)]
+    stored = spark.createDataFrame(row, GALAXY_SCHEMA).withColumn("load_id", F.lit("old"))
+    stored.write.partitionBy("load_id").parquet(table.path)
+    source = spark.createDataFrame(row + [("New", 2, 2, "Spiral", None)], GALAXY_SCHEMA).withColumn("at", F.lit(1))
+    for load, inserted in (("a", ["New"]), ("b", [])):
+        assert [r.name for r in table.insert_or_ignore(source, load, order=["at"]).collect()] == inserted

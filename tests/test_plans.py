@@ -65,7 +65,7 @@ def test_per_name_winner_aggregates_partially(spark):
     from starloom.operators.galaxy import to_table_row
 
     rows = to_table_row(feed.filter(F.col("name").isNotNull()), "fetched_at", "record_id")
-    text = formatted(table.new_rows(rows, ("fetched_at", "record_id")))
+    text = formatted(table.first_rows(rows, ("fetched_at", "record_id")))
     assert "partial_min_by" in text
 
 
