@@ -37,20 +37,23 @@ SURROUNDINGS = frozenset("aside dialog fieldset footer form menu nav".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Words in an element's class, id or role that mark what surrounds an article.
+# Words that name what surrounds an article, in an element's class, id or role.
 MARKS = re.compile(
-    r"\b(ads?|advert\w*|banner|breadcrumbs?|captcha|comments?|complementary|contentinfo|cookies?|disqus|footer|gdpr|login|masthead|"
+    r"ads?|advert\w*|banner|breadcrumbs?|captcha|comments?|complementary|contentinfo|cookies?|disqus|footer|gdpr|login|masthead|"
     r"menu|modal|nav\w*|newsletter|notice|notification|pager|pagination|popup|promo\w*|recommended|related|replies|respond|share|sharing|"
-    r"sidebar|signup|skip|social|sponsor\w*|subscri\w*|toolbar|widget)\b"
+    r"sidebar|signup|skip|social|sponsor\w*|subscri\w*|toolbar|widget"
 )
-# Names that tell what an element has, its state or its topic, not what it is: has-sidebar, comments-open, layout--sidebar.
-MODIFIERS = re.compile(
-    r"(?<![^\s\"'])(?:(?:has|no|with|without|show|hide|category|tag|format)[-_][^\s\"']+|"
-    r"[^\s\"']*[^\s\"'_-][-_](?:open|closed|enabled|disabled)(?![^\s\"']))|--[^\s\"']*"
-)
-TOKENS = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S)
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+# Words that say where an element is or how it holds its content. Any other word beside a mark gives
+# the name another meaning, as in has-sidebar, press-notice or share-price.
+NEUTRAL = frozenset("area bar block bottom box container content group inner items left links list main outer page right section site top wrap wrapper".split())
+START = re.compile(r"<(?:!--|!\[CDATA\[|[!?]|/?[a-zA-Z])")
+PASSED = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*+(?:>|\Z)", re.S)
+# A quote opens a value only after an equals sign; elsewhere it is a character like others.
+TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>")
+NAMED = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 QUOTED = re.compile("\"[^\"]*\"|'[^']*'")
+#: Elements within more than so many others count as their parent.
+DEPTH = 500
 # Elements whose content holds no tags.
 RAW = {t: re.compile(rf"</{t}\b[^>]*>", re.I) for t in ("script", "style", "textarea", "title", "iframe", "noscript")}
 
@@ -84,14 +87,23 @@ class Element:
     wrapper: bool = False  # marked as surroundings, but an article may still begin in it
 
 
+def _marked(attributes: str) -> bool:
+    """Whether a class, id or role names what surrounds an article; what follows -- in a name is a state."""
+    for value in map("".join, NAMED.findall(attributes)):
+        for name in value.lower().split():
+            words = [w for w in re.split("[-_]", name.split("--")[0]) if w not in NEUTRAL]
+            if any(words) and all(MARKS.fullmatch(w) for w in words if w):
+                return True
+    return False
+
+
 def _opened(name: str, attributes: str, parent: Element, begun: bool) -> Element:
     """The element that a start tag opens within ``parent``; ``begun`` if text of an article came before.
 
     What is marked before that may be a wrapper of the whole page, so an article or main
     element in it counts. Later ones hold comments or other articles' teasers.
     """
-    marks = MODIFIERS.sub(" ", " ".join(NAMED.findall(attributes)).lower()).replace("_", "-")
-    marked = name not in ("html", "body", "main") and MARKS.search(marks)
+    marked = name not in ("html", "body", "main") and _marked(attributes)
     inside, wrapper = parent.inside, parent.wrapper
     if name in SURROUNDINGS or (name == "header" and inside != 1):
         inside, wrapper = -1, False
@@ -122,21 +134,27 @@ def split_blocks(html: str) -> list[Block]:
             elif path[-1].inside > 0 and len(text.strip()) >= LENGTH:
                 begun = True
 
+    def last(name: str) -> int:
+        """The place of the innermost open element called ``name``."""
+        return next(i for i in range(len(path) - 1, 0, -1) if path[i].name == name)
+
     while at < len(html):
-        tag = TOKENS.search(html, at)
-        if tag is None:
+        start = START.search(html, at)
+        passed = start and PASSED.match(html, start.start())
+        tag = start and not passed and TAG.match(html, start.start())
+        if not passed and not tag:  # no tag begins, or the last one never ends
             add(html[at:])
             break
-        add(html[at : tag.start()])
-        at = tag.end()
-        if tag[2] is None:
+        add(html[at : start.start()])
+        at = (passed or tag).end()
+        if passed:
             continue
         name = tag[2].lower()
         if name == "br":
             add(" ")
         elif tag[1]:
             if open_names[name] > 0:
-                i = max(i for i, e in enumerate(path) if e.name == name)
+                i = last(name)
                 # The end of a link or of bold text closes no block that began within it.
                 alone = name not in BLOCKS and any(e.name in BLOCKS for e in path[i + 1 :])
                 close(i, i + 1 if alone else None)
@@ -145,11 +163,12 @@ def split_blocks(html: str) -> list[Block]:
             at = end.end() if end else len(html)
         elif name not in VOID and not tag[3].endswith("/"):
             if name in BLOCKS and open_names["p"] > 0:  # a new block ends an open paragraph
-                i = max(i for i, e in enumerate(path) if e.name == "p")
+                i = last("p")
                 if not any(e.name in BLOCKS for e in path[i + 1 :]):
                     close(i)
-            path.append(_opened(name, tag[3], path[-1], begun))
-            open_names[name] += 1
+            if len(path) < DEPTH:
+                path.append(_opened(name, tag[3], path[-1], begun))
+                open_names[name] += 1
         if name in BLOCKS:
             blocks.append(Block(path[-1].inside, path[-1].name in HEADINGS))
     for block in blocks:
@@ -158,7 +177,12 @@ def split_blocks(html: str) -> list[Block]:
 
 
 def classify(block: Block) -> bool | None:
-    """True for text, False for what surrounds it, None if the block alone doesn't tell."""
+    """True for text, False for what surrounds it, None if the block alone doesn't tell.
+
+    Within an article, only elements marked as surroundings hold anything else than text.
+    """
+    if block.inside > 0:
+        return True
     if block.inside < 0 or block.linked > LINK_DENSITY * len("".join(block.text.split())):
         return False
     if len(block.text) < LENGTH:
@@ -166,12 +190,12 @@ def classify(block: Block) -> bool | None:
     words = [w.strip(".,;:!?()\"'").lower() for w in block.text.split()]
     if sum(w in STOP_WORDS for w in words) >= STOP_DENSITY * len(words):
         return True
-    return None if block.inside > 0 else False
+    return False
 
 
-def _nearest(labels: list[bool | None], edge: bool) -> list[tuple[int, bool]]:
-    """For each block, how far back the last decided one is, and its label; ``edge`` stands before the first."""
-    found, last, label = [], -1, edge
+def _nearest(labels: list[bool | None]) -> list[tuple[int, bool]]:
+    """For each block, how far back the last decided one is, and its label; the page's edge is no text."""
+    found, last, label = [], -1, False
     for i, own in enumerate(labels):
         found.append((i - last, label))
         if own is not None:
@@ -179,34 +203,21 @@ def _nearest(labels: list[bool | None], edge: bool) -> list[tuple[int, bool]]:
     return found
 
 
-def _inherit(blocks: list[Block], labels: list[bool | None], edge: bool) -> list[bool]:
-    """Labels for all blocks; undecided ones take that of the nearest decided neighbour.
-
-    At equal distance a heading goes with what follows, another block with the edge.
-    """
-    before, after = _nearest(labels, edge), _nearest(labels[::-1], edge)[::-1]
-    inherited = []
-    for block, own, (back, left), (ahead, right) in zip(blocks, labels, before, after):
-        tie = right if block.heading else edge
-        nearest = left if left == right or back < ahead else right if ahead < back else tie
-        inherited.append(nearest if own is None else own)
-    return inherited
-
-
 def main_text(html: str | None) -> str:
     """The main text of a page: its text blocks in page order, joined by blank lines.
 
-    A null or empty page, or one without text, gives an empty string.
+    Undecided blocks take the label of the nearest decided neighbour. At equal distance a heading
+    goes with what follows, and another block isn't text. A null or empty page, or one without
+    text, gives an empty string.
     """
     blocks = split_blocks(html or "")
-    keep = [False] * len(blocks)
-    # An article's blocks have neighbours in the article only, and its edges count as text.
-    articles = [i for i, b in enumerate(blocks) if b.inside > 0]
-    for places, edge in ((range(len(blocks)), False), (articles, True)):
-        chosen = [blocks[i] for i in places]
-        for i, label in zip(places, _inherit(chosen, [classify(b) for b in chosen], edge)):
-            keep[i] = label
-    return "\n\n".join(b.text for b, kept in zip(blocks, keep) if kept)
+    labels = [classify(b) for b in blocks]
+    kept = []
+    for block, own, (back, left), (ahead, right) in zip(blocks, labels, _nearest(labels), _nearest(labels[::-1])[::-1]):
+        nearest = left if left == right or back < ahead else right if ahead < back else right and block.heading
+        if nearest if own is None else own:
+            kept.append(block.text)
+    return "\n\n".join(kept)
 
 
 def extract_text(html: Column) -> Column:

@@ -40,10 +40,40 @@ def test_articles_in_marked_wrappers_stay():
     assert main_text(f'<div class="sidebar--open"><p>{LONG}</p></div>') == ""
 
 
+def test_names_with_other_words_mark_nothing():
+    for page in (
+        f'<main><div class="elementor-widget"><p>{LONG}</p></div></main>',
+        f'<article class="press-notice"><p>{LONG}</p></article>',
+        f'<div id="share-price-story"><p>{LONG}</p></div>',
+    ):
+        assert main_text(page) == LONG, page
+
+
+def test_articles_keep_all_their_blocks():
+    page = f"<p>Elsewhere</p><main><p><a href=/x>One link</a></p><p>{LONG}</p><h2>More</h2><ul><li><a>A</a><li><a>B</a></ul><table><tr><td>4</table></main>"
+    assert main_text(page) == f"One link\n\n{LONG}\n\nMore\n\nA\n\nB\n\n4"
+
+
+def test_quotes_open_values_only_after_an_equals_sign():
+    for tag in ('<p class="x"">', "<p title=it's>", '<p title="a > b" class = \'y\'>', "<p 'x>", '<p a="1"b="2">'):
+        assert main_text(f"{tag}{LONG}</p><p>{LONG}</p>") == f"{LONG}\n\n{LONG}", tag
+
+
+def test_long_malformed_pages_take_little_time():
+    from time import process_time
+
+    pages = ["<a " * 300_000, '<a x=">"' * 120_000, "<b>" * 150_000 + "</b>" * 150_000, "<a>" * 100_000 + "<div>" * 100_000 + "</a>" * 100_000, "<" * 1_000_000]
+    for page in pages:
+        start = process_time()
+        main_text(page)
+        assert process_time() - start < 5, page[:20]
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain", "<", "<p", "<!-- open", "</div></p></b>", "<script>", "<p>" * 20000, "<b><i>" * 3000 + "x"]
     table = spark.createDataFrame([(p,) for p in pages], "html string").select(extract_text("html").alias("t"))
     assert all(isinstance(r.t, str) for r in table.collect())
+    assert table.limit(0).select(extract_text("t")).collect() == []
 
 
 def plain_formats(text):
