@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.tables import read
+from starloom.session import ship_package
 
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -222,6 +223,7 @@ def main_text(html: str | None) -> str:
 
 def extract_text(html: Column) -> Column:
     """The main text of an html column."""
+    ship_package()
 
     @F.pandas_udf("string")
     def extracted(pages: pd.Series) -> pd.Series:

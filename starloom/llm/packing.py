@@ -2,9 +2,10 @@
 
 Pieces of documents are dealt over groups of bounded size, and each group packs its own
 by best-fit decreasing. Dual-feasible functions give a lower bound on the sequences that
-any packing needs. Groups that use more than their bound exchange the documents of their
-unfilled sequences and pack those again, until the whole corpus meets its bound or a round
-saves nothing.
+any packing needs, and a group that uses no more is certified. Other groups exchange the
+documents of their unfilled sequences and pack those again, until the whole corpus meets
+its bound or a round saves nothing. Certified groups give only their least filled sequence,
+since what is left over in many groups may still fit together.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.tables import read, tokenizer_text
-from starloom.session import stored
+from starloom.session import ship_package, stored
 from starloom.llm.word_tokens import word_tokens
 
 TOKENIZER = "word_bpe_49k.json"
@@ -51,6 +52,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: in
     ``end_id`` follows every document; a null or empty text is that id alone. Only longer
     documents are cut, and only their last piece may be shorter than ``capacity``.
     """
+    ship_package(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(
         lambda batches: _cut(batches, tokenizer_json, end_id, capacity), PIECES
     )
@@ -106,8 +108,15 @@ def _pack_group(rows: pd.DataFrame, capacity: int) -> pd.DataFrame:
     lengths = rows["length"].to_numpy()
     bins, offsets = best_fit_decreasing(lengths, capacity)
     filled = np.bincount(bins, lengths)
-    bound = bin_bound(np.bincount(lengths, minlength=capacity + 1))
-    return rows.assign(bin=bins, offset=offsets, full=filled[bins] == capacity, gap=len(filled) - bound)
+    given = filled < capacity
+    if len(filled) <= _whole(bin_bound(np.bincount(lengths, minlength=capacity + 1))):
+        given &= np.arange(len(filled)) == filled.argmin()
+    return rows.assign(bin=bins, offset=offsets, given=given[bins])
+
+
+def _whole(bound: float) -> int:
+    """The fewest whole bins that a bound allows."""
+    return math.ceil(bound - 1e-6)
 
 
 def _total_bound(pieces: DataFrame, capacity: int) -> int:
@@ -115,7 +124,7 @@ def _total_bound(pieces: DataFrame, capacity: int) -> int:
     counts = np.zeros(capacity + 1)
     for length, n in pieces.groupBy("length").count().collect():
         counts[length] = n
-    return math.ceil(bin_bound(counts) - 1e-6)
+    return _whole(bin_bound(counts))
 
 
 def pack(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) -> DataFrame:
@@ -124,20 +133,20 @@ def pack(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) ->
     ``pieces`` has the columns of :func:`token_pieces`; repeated rows are packed as often
     as they occur. An empty table gives an empty result.
     """
+    ship_package(pieces.sparkSession)
     columns = pieces.columns
     pieces = stored(pieces, "pieces")
     whole = pieces.filter(F.col("length") == capacity)
     done = whole.select(*columns, (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"))
     unfilled = pieces.filter(F.col("length") < capacity)
     bound, fewest, settled, round_no = _total_bound(unfilled, capacity), None, 0, 0
-    schema = f"{PIECES}, grp bigint, bin bigint, offset bigint, full boolean, gap double"
+    schema = f"{PIECES}, grp bigint, bin bigint, offset bigint, given boolean"
     while count := unfilled.count():
         groups = math.ceil(count / group_pieces)
         dealt = unfilled.select(*columns, (F.monotonically_increasing_id() % groups).alias("grp"))
         packed = stored(dealt.groupBy("grp").applyInPandas(lambda rows: _pack_group(rows, capacity), schema), "packed")
         packed = packed.withColumn("sequence_id", F.lit(round_no << 56) + F.shiftleft("grp", 24) + F.col("bin"))
-        # A group above its bound gives up what lies in its unfilled sequences.
-        kept = F.col("full") | (F.col("gap") <= 0)
+        kept = ~F.col("given")
         first = F.col("offset") == 0
         n_kept, n_open = packed.agg(F.count_if(first & kept), F.count_if(first & ~kept)).first()
         if fewest is not None and settled + n_kept + n_open >= fewest:

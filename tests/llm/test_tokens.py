@@ -6,10 +6,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 from tokenizers import Tokenizer
 
 from starloom.llm.bpe import Bpe, round_trip
-from starloom.llm.packing import best_fit_decreasing, bin_bound, pack, token_pieces
+from starloom.llm.packing import _pack_group, best_fit_decreasing, bin_bound, pack, token_pieces
 from starloom.llm.token_files import read_token_files, write_token_files
 
 
@@ -97,3 +98,12 @@ def test_bounds_never_exceed_a_packing():
         assert bin_bound(np.bincount(lengths, minlength=31)) <= bins.max() + 1 + 1e-9
     assert bin_bound(np.bincount([16] * 10, minlength=31)) == 10  # no two fit together
     assert bin_bound(np.bincount([11] * 10, minlength=31)) == 5  # two at most
+
+
+def test_certified_groups_give_one_sequence():
+    lengths = np.minimum(np.random.default_rng(1).lognormal(5.8, 1.1, 20_000).astype(int) + 1, 2047)
+    packed = _pack_group(pd.DataFrame({"length": lengths}), 2048)
+    assert packed["bin"].nunique() == np.ceil(bin_bound(np.bincount(lengths, minlength=2049)))
+    assert packed.loc[packed["given"], "bin"].nunique() == 1
+    loose = _pack_group(pd.DataFrame({"length": [6, 6, 5, 5, 4, 4] * 50}), 15)  # 100 whole bins at best by volume
+    assert loose["given"].any()
