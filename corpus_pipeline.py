@@ -43,7 +43,11 @@ STAGES = [("toxicity", clean), ("near-duplicates", distinct), ("personal data",
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over ``documents``."""
+    """All stages over ``documents``: one row for each piece of a document that stays, with its place.
+
+    Null and empty texts are packed as their end mark alone, once for each group of equal texts.
+    Further columns are ignored, and an empty table gives an empty result.
+    """
     docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
     for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
