@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.sampling import sample_key
 
+#: Hexadecimal digits by which sample keys are counted: at most 65,536 counts.
+KEY_DIGITS = 4
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -39,14 +42,21 @@ def sample_exact_n(
 ) -> DataFrame:
     """Exactly ``min(n, rows)`` rows with the smallest seeded keys, ranked from 1.
 
-    ``df`` must hold one row per ``id_col``. Only ids and keys are sorted; the other
-    columns are joined to the sampled ids.
+    ``df`` must hold one row per ``id_col``. Counts of the keys' first digits tell which
+    rows can be among the n smallest, so only the ids of those are sorted, and a filter on
+    the id keeps all others out of what is computed after.
     """
     if n < 0:
         raise ValueError(f"sample size must be at least 0, got {n}")
-    keys = df.select(id_col, sample_key(seed, id_col).alias("_key"))
+    key = sample_key(seed, id_col)
+    digits = F.substring(key, 1, KEY_DIGITS)
+    counts = df.groupBy(digits.alias("_digits")).agg(F.count(F.lit(1)).alias("_n")).orderBy("_digits").collect()
+    reached = accumulate(row["_n"] for row in counts)
+    last = next((row["_digits"] for row, total in zip(counts, reached) if total >= n), None)
+    near = df if last is None else df.filter(digits <= last)
+    keys = near.select(id_col, key.alias("_key"))
     ranked = with_row_number(keys, [F.col("_key"), F.col(id_col)], rank_col).filter(F.col(rank_col) <= n)
-    return df.join(ranked.drop("_key"), id_col)
+    return near.join(ranked.drop("_key"), id_col)
 
 
 def with_group_row_number(

@@ -1,8 +1,9 @@
 """Fetch JSON documents for a table of URLs.
 
 Each partition builds one HTTP client and issues GET requests only (Spark may run
-a task twice, so nothing with side effects is sent), with a timeout. Concurrency is
-bounded by the number of partitions. The responses are written to a table before
+a task twice, so nothing with side effects is sent), with a timeout. A host's URLs are
+dealt over a few partitions, which bounds the requests it gets at once. Failures that may
+pass are retried after growing delays. The responses are written to a table before
 anything else reads them, so later branches of a plan never repeat the requests.
 An HTTP error status is kept as a failed response, not raised, and a transport
 failure gives a NULL status with the error text.
@@ -11,6 +12,7 @@ failure gives a NULL status with the error text.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -18,11 +20,14 @@ from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.schemas import ROSTER_PAYLOADS_SCHEMA
 from starloom.session import ship_package
 
 DEFAULT_TIMEOUT = 10.0
+#: Statuses that a later request may not get: timeouts, too many requests and server errors.
+PASSING = frozenset([408, 425, 429, 500, 502, 503, 504])
 
 
 @dataclass
@@ -56,7 +61,30 @@ def urllib_transport(timeout: float = DEFAULT_TIMEOUT) -> TransportFactory:
     return build
 
 
-def fetch_json(urls: DataFrame, transport: TransportFactory | None = None, url_col: str = "url") -> DataFrame:
+@dataclass(frozen=True)
+class Politeness:
+    """How a host is treated: retries of a URL, seconds before the first (then doubled), and requests at once."""
+
+    retries: int = 2
+    delay: float = 0.5
+    per_host: int = 4
+
+
+def _with_retries(get: Transport, url: str, how: Politeness) -> tuple[dt.datetime, Response]:
+    """The last response for ``url``, and when it was asked for."""
+    for attempt in range(how.retries + 1):
+        if attempt:
+            time.sleep(how.delay * 2 ** (attempt - 1))
+        started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        response = get(url)
+        if response.status is not None and response.status not in PASSING:
+            break
+    return started, response
+
+
+def fetch_json(
+    urls: DataFrame, transport: TransportFactory | None = None, url_col: str = "url", how: Politeness = Politeness()
+) -> DataFrame:
     """One response row per input row: ``fetch_id, url, fetched_at, status, body, error``.
 
     ``urls`` holds ``fetch_id`` and the URL column. The transport factory runs once
@@ -64,20 +92,25 @@ def fetch_json(urls: DataFrame, transport: TransportFactory | None = None, url_c
     """
     ship_package(urls.sparkSession)
     factory = transport or urllib_transport()
+    host = F.lower(F.regexp_extract(F.col(url_col), "^[^/]*//(?:[^/@]*@)?([^/:?#]*)", 1))
+    # All URLs of a host with the same number go to one task, which asks for one after another.
+    dealt = urls.select("fetch_id", url_col).repartition(host, F.pmod(F.xxhash64("fetch_id"), F.lit(how.per_host)))
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         get = factory()
         for batch in batches:
             rows = []
             for fetch_id, url in zip(batch["fetch_id"], batch[url_col]):
-                started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-                resp = get(url) if url is not None else Response(None, None, "no url")
+                if url is None:
+                    started, resp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), Response(None, None, "no url")
+                else:
+                    started, resp = _with_retries(get, url, how)
                 rows.append((fetch_id, url, started, resp.status, resp.body, resp.error))
             out = pd.DataFrame(rows, columns=ROSTER_PAYLOADS_SCHEMA.fieldNames())
             out["status"] = out["status"].astype("Int32")
             yield out
 
-    return urls.select("fetch_id", url_col).mapInPandas(fetch, ROSTER_PAYLOADS_SCHEMA)
+    return dealt.mapInPandas(fetch, ROSTER_PAYLOADS_SCHEMA)
 
 
 def fetch_and_store(urls: DataFrame, path: str, transport: TransportFactory | None = None) -> DataFrame:
