@@ -19,6 +19,7 @@ from starloom.operators import kmeans as K
 from starloom.operators.ivf import DEFAULT_CELLS, DEFAULT_NPROBE, IvfIndex, first_rows_as_centroids
 from starloom.operators.knn import nearest_to_vector, top_k_blocked
 from starloom.operators.learned_cells import nearest_k_of_all
+from starloom.operators.neighbour_graph import neighbour_graph
 from starloom.schemas import EMBEDDING_DIM, SEARCH_REQUESTS_SCHEMA, WORD_VECTORS_SCHEMA
 from starloom.session import new_workspace, scratch_root
 from starloom.sources.tables import read_table, table_path
@@ -375,6 +376,13 @@ def nearest_k_approx_batch(spark: SparkSession, folder: str, k: int = 3) -> Data
     return top.select(F.col("q_id").alias("vec_id"), "rank", F.col("vec_id").alias("neighbor_vec_id"), "distance")
 
 
+def vector_graph_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The neighbour graph of the valid stored vectors, kept in the shared folder for later searches."""
+    path = new_workspace(spark, "vector-graph", keep=True)
+    neighbour_graph(valid_rows(read_vectors(spark, folder))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def kmeans_centroids(spark: SparkSession, folder: str, c: int = 16) -> DataFrame:
     """c centroids at a fixed point of Lloyd's iteration over the valid vectors."""
     valid = valid_rows(read_vectors(spark, folder))
