@@ -9,7 +9,8 @@ from xxhash import xxh64_intdigest
 
 from starloom.llm.cap_filters import link_vectors
 from starloom.operators.components import connected_components
-from starloom.llm.fingerprints import fingerprint, likeness, near_fingerprints
+from starloom.llm.fingerprints import fingerprint, likeness, near_counts, near_fingerprints
+from starloom.llm.fingerprints import simhash as weighted_simhash
 from starloom.llm.simhash_dedup import drop_near_duplicates, linked_fingerprints, near_duplicates, simhash
 
 
@@ -105,6 +106,44 @@ def test_near_fingerprints_finds_all_within_the_radius(spark):
     assert got == {(a, b, (a ^ b).bit_count()) for a in prints for b in prints if (a ^ b).bit_count() <= 3}
 
 
+def test_near_counts_equal_those_of_all_pairs(spark):
+    draw = random.Random(8)
+    bases = [draw.getrandbits(128) for _ in range(60)] + [0, (1 << 128) - 1]
+    prints = [b ^ sum(1 << k for k in draw.sample(range(128), draw.randint(0, 5))) for b in bases for _ in range(5)]
+    prints += [bases[0] ^ 1 << k for k in range(0, 128, 2)] + prints[:20] + prints[:1] * 9  # a crowd, and copies
+    table = spark.createDataFrame([(f"{p:032x}",) for p in prints] + [(None,)], "fp string")
+    for radius in (0, 3, 4):
+        expected = {f"{a:032x}": sum((a ^ b).bit_count() <= radius for b in prints) - 1 for a in prints}
+        for piece in (7, 1_000):  # crowds in pieces, and whole
+            got = near_counts(table, radius, piece).collect()
+            assert {r.fp: r.near for r in got} == expected and len(got) == len(expected)
+    assert near_counts(table.limit(0)).count() == 0
+
+
+def test_weighted_fingerprint_bits_equal_plain_votes():
+    text = "the cat sat on the cat\n\n  The Cat sat É"
+    words = text.lower().split()
+    counts = defaultdict(int)
+    for pair in zip(words, words[1:] + [""]):
+        counts[pair] += 1
+    size = (1 << 64) - 1
+
+    def mixed(x, seed):
+        x = (x ^ seed) * 0x9E3779B97F4A7C15 & size
+        x = (x ^ x >> 32) * 0xD6E8FEB86659FD93 & size
+        return x ^ x >> 32
+
+    votes = [0.0] * 128
+    for (one, two), count in counts.items():
+        hashes = [xxh64_intdigest(w.encode()) if w else 0 for w in (one, two)]
+        term = (hashes[0] * 3 + mixed(hashes[1], 1)) & size
+        bits = mixed(term, 2) | mixed(term, 3) << 64
+        weight = (len(one) + len(two)) * count**0.5
+        votes = [v + (weight if bits >> b & 1 else -weight) for b, v in enumerate(votes)]
+    assert int(weighted_simhash(text), 16) == sum(1 << b for b, v in enumerate(votes) if v > 0)
+    assert weighted_simhash(None) == weighted_simhash(" \n") == "0" * 32
+
+
 def test_likeness_follows_shared_text(spark):
     draw = random.Random(6)
     words = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(4000)]
