@@ -3,12 +3,16 @@
 Each filter is a direction, and a vector passes it if the cosine between them is high
 enough. Directions are products of random codes, one for each block of a randomly rotated
 vector, so that all directions a vector passes are listed block by block without trying
-every one. Several rotations have filters of their own, which keeps misses independent. Vectors that pass the same filter are then compared exactly.
+every one. Several rotations have filters of their own, which keeps misses independent. A larger
+table gets more and narrower filters, so that as many vectors that aren't near pass each as
+in a small one. Vectors that pass the same filter are then compared exactly.
 """
 
 from __future__ import annotations
 
 import functools
+import math
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,74 +25,125 @@ from starloom.session import stored
 
 #: Vectors link from this cosine on.
 COSINE = 0.9
-#: Rotations, blocks of a direction and codes for each block: CODES ** BLOCKS filters a rotation.
-ROTATIONS, BLOCKS, CODES = 12, 2, 64
-#: How many standard deviations of a random vector's response a filter asks for.
-HEIGHT = 3.3
+#: Vectors that may pass a filter by chance.
+COMPANY = 20
+#: Rotations, and filters that a pair at the least cosine shares on average; for each block after the first.
+ROTATIONS, SHARED = 12, 8
+#: Codes of a block; directions that need more have a further block.
+CODES = 1_000
 #: Vectors of one filter that are compared in one piece; more are split.
 PIECE = 1_000
 #: One row for each filter that a vector passes, with all filters that it passes.
-CAPS = {"dims": "int", "filter": "bigint", "passed": "array<int>", "node": "bigint", "copies": "bigint", "embedding": "array<float>"}
+CAPS = {"dims": "int", "filter": "bigint", "passed": "array<bigint>", "node": "bigint", "copies": "bigint", "embedding": "array<float>"}
+
+
+class Filters(NamedTuple):
+    """``codes ** blocks`` directions for each rotation; vectors pass one from the cosine ``height`` on."""
+
+    height: float
+    rotations: int
+    blocks: int
+    codes: int
+
+
+def _tail(dims: int, steps: int = 4_000) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cosines from 0 to 1, how likely a random direction has each, and at least each."""
+    cosines = (np.arange(steps) + 0.5) / steps
+    density = (1 - cosines**2) ** ((dims - 3) / 2)
+    density /= 2 * density.sum()
+    return cosines, density, density[::-1].cumsum()[::-1]
+
+
+@functools.lru_cache(maxsize=64)
+def filters_for(rows: int, dims: int, cosine: float) -> Filters:
+    """Filters that find pairs of ``rows`` vectors from ``cosine`` on.
+
+    The height rises until only ``COMPANY`` vectors pass a filter by chance, or until near
+    vectors would seldom pass the same ones. There are as many filters as it then takes for
+    a pair at ``cosine`` to share enough of them.
+    """
+    dims, cosine = max(dims, 4), min(max(cosine, 0.0), 0.999)
+    cosines, density, tail = _tail(dims)
+    _, _, rest = _tail(dims - 1)  # of the second vector's part that is at right angles to the first
+    height, both = 0.0, 0.0
+    for i in range(0, len(cosines), 20):
+        needed = (cosines[i] - cosine * cosines[i:]) / np.sqrt((1 - cosine**2) * (1 - cosines[i:] ** 2))
+        reach = np.interp(np.abs(needed), cosines, rest, right=0.0)
+        shared = float(density[i:] @ np.where(needed < 0, 1 - reach, reach))
+        if both and shared < 0.15 * tail[i]:
+            break
+        height, both = float(cosines[i]), shared
+        if rows * tail[i] <= COMPANY:
+            break
+    directions = SHARED / both / ROTATIONS
+    blocks = 2
+    while directions ** (1 / blocks) > CODES:
+        blocks += 1
+    return Filters(height, ROTATIONS * (blocks - 1), blocks, math.ceil(directions ** (1 / blocks)))
 
 
 @functools.lru_cache(maxsize=4 * ROTATIONS)
-def _code(dims: int, number: int) -> tuple[np.ndarray, list[np.ndarray]]:
+def _code(dims: int, number: int, blocks: int, codes: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """A random rotation of ``dims`` dimensions and the unit codes of each block."""
     rng = np.random.default_rng([dims, number])
     rotation = np.linalg.qr(rng.normal(size=(dims, dims)))[0]
-    codes = []
-    for block in np.array_split(np.arange(dims), BLOCKS):
-        code = rng.normal(size=(CODES, len(block)))
+    found = []
+    for block in np.array_split(np.arange(dims), blocks):
+        code = rng.normal(size=(codes, len(block)))
         length = np.linalg.norm(code, axis=1, keepdims=True)
-        codes.append(code / np.where(length, length, 1) * np.sqrt(len(block) / dims))
-    return rotation, codes
+        found.append(code / np.where(length, length, 1) * np.sqrt(len(block) / dims))
+    return rotation, found
 
 
-def passed_filters(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def passed_filters(vectors: np.ndarray, filters: Filters) -> tuple[np.ndarray, np.ndarray]:
     """(row, filter) of every filter of all rotations that each unit vector passes."""
-    found = [_passed(vectors, number) for number in range(ROTATIONS)]
-    filters = [f * ROTATIONS + number for number, (_, f) in enumerate(found)]
-    return np.concatenate([rows for rows, _ in found]), np.concatenate(filters)
+    found = [_passed(vectors, filters, number) for number in range(filters.rotations)]
+    numbers = [f * filters.rotations + number for number, (_, f) in enumerate(found)]
+    return np.concatenate([rows for rows, _ in found]), np.concatenate(numbers)
 
 
-def _passed(vectors: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
+def _passed(vectors: np.ndarray, filters: Filters, number: int) -> tuple[np.ndarray, np.ndarray]:
     """(row, filter) of one rotation.
 
     Goes on from block to block with those beginnings of directions that can still reach
     the height. Every vector passes at least the filter nearest to it.
     """
-    dims = vectors.shape[1]
-    rotation, codes = _code(dims, number)
+    rotation, codes = _code(vectors.shape[1], number, filters.blocks, filters.codes)
     turned = vectors @ rotation
     scores, start = [], 0
     for code in codes:
         scores.append(turned[:, start : start + code.shape[1]] @ code.T)
         start += code.shape[1]
     best = np.stack([s.max(1) for s in scores])
-    needed = np.minimum(HEIGHT / np.sqrt(dims), best.sum(0)) - 1e-12
-    rows, filters, sums = np.arange(len(vectors)), np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
+    needed = np.minimum(filters.height, best.sum(0)) - 1e-12
+    rows, found, sums = np.arange(len(vectors)), np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
     for i, score in enumerate(scores):
         reached = sums[:, None] + score[rows]
         at, code = np.nonzero(reached + best[i + 1 :].sum(0)[rows, None] >= needed[rows, None])
-        rows, filters, sums = rows[at], filters[at] * CODES + code, reached[at, code]
-    return rows, filters
+        rows, found, sums = rows[at], found[at] * filters.codes + code, reached[at, code]
+    return rows, found
 
 
-def _pass(frames):
+def _pass(frames, rows: int, cosine: float):
     for frame in frames:
-        for start in range(0, len(frame), 1_000):
-            part = frame.iloc[start : start + 1_000]
-            sizes = part["embedding"].map(len).to_numpy()
-            for dims in np.unique(sizes):
-                same = part[sizes == dims]
-                vectors = np.stack(same["embedding"]).astype(np.float64)
-                rows, filters = passed_filters(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
-                order = np.argsort(rows, kind="stable")
-                rows, filters = rows[order], filters[order]
-                passed = np.empty(len(same), object)
-                passed[:] = np.split(filters, np.searchsorted(rows, np.arange(1, len(same))))
-                found = same.iloc[rows].reset_index(drop=True)
-                yield found.assign(dims=dims, filter=filters, passed=passed[rows])[[*CAPS]]
+        sizes = frame["embedding"].map(len).to_numpy()
+        for dims in np.unique(sizes):
+            same, filters = frame[sizes == dims], filters_for(rows, int(dims), cosine)
+            step = max(64_000 // filters.codes, 1)  # bounds the scores held at once
+            for start in range(0, len(same), min(step, 1_000)):
+                yield _caps(same.iloc[start : start + min(step, 1_000)], filters)
+
+
+def _caps(part: pd.DataFrame, filters: Filters) -> pd.DataFrame:
+    """The ``CAPS`` of vectors with equally many dimensions."""
+    vectors = np.stack(part["embedding"]).astype(np.float64)
+    rows, numbers = passed_filters(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), filters)
+    order = np.argsort(rows, kind="stable")
+    rows, numbers = rows[order], numbers[order]
+    passed = np.empty(len(part), object)
+    passed[:] = np.split(numbers, np.searchsorted(rows, np.arange(1, len(part))))
+    found = part.iloc[rows].reset_index(drop=True)
+    return found.assign(dims=vectors.shape[1], filter=numbers, passed=passed[rows])[[*CAPS]]
 
 
 def _roots(linked: np.ndarray) -> np.ndarray:
@@ -148,7 +203,8 @@ def near_vectors(classes: DataFrame, cosine: float = COSINE) -> DataFrame:
     ``cosine``. Its links lead to each ``root``, and these steps join the same vectors together
     as all links do. So a crowd of near vectors gives a few rows for each, not one for each pair.
     """
-    passed = stored(classes.mapInPandas(_pass, ", ".join(f"{name} {kind}" for name, kind in CAPS.items())), "caps")
+    rows = classes.count()
+    passed = stored(classes.mapInPandas(lambda frames: _pass(frames, rows, cosine), ", ".join(f"{name} {kind}" for name, kind in CAPS.items())), "caps")
     pieces = passed.groupBy("dims", "filter").agg(F.ceil(F.count(F.lit(1)) / PIECE).cast("int").alias("pieces"), F.count(F.lit(1)).alias("n"))
     dealt = passed.join(pieces.filter("n > 1"), ["dims", "filter"])
     # The pieces of a crowded filter meet two by two, each pair of pieces in a group of its own.

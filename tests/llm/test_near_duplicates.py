@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 from xxhash import xxh64_intdigest
 
-from starloom.llm.cap_filters import link_vectors
+from starloom.llm.cap_filters import COMPANY, filters_for, link_vectors, passed_filters
 from starloom.operators.components import connected_components
 from starloom.llm.fingerprints import fingerprint, likeness, near_counts, near_fingerprints
 from starloom.llm.fingerprints import simhash as weighted_simhash
@@ -97,6 +97,21 @@ def test_vector_links_match_all_pairs(spark):
     assert link_vectors(table.limit(0)).count() == 0
 
 
+def test_filters_of_large_tables_stay_small_and_find_pairs():
+    draw = np.random.default_rng(9)
+    for dims in (64, 384):
+        one, other = draw.normal(size=(2, 300, dims))
+        one /= np.linalg.norm(one, axis=1, keepdims=True)
+        other -= (one * other).sum(1, keepdims=True) * one
+        near = 0.9 * one + np.sqrt(0.19) * other / np.linalg.norm(other, axis=1, keepdims=True)
+        for rows in (50_000, 1_000_000, 100_000_000):
+            filters = filters_for(rows, dims, 0.9)
+            passed = [set(zip(*map(np.ndarray.tolist, passed_filters(v, filters)))) for v in (one, near)]
+            assert len({row for row, _ in passed[0] & passed[1]}) >= 0.97 * len(one)
+            chance = len(passed[0]) / len(one) / (filters.rotations * filters.codes**filters.blocks)
+            assert rows * chance < 2 * COMPANY  # vectors in a filter that aren't near
+
+
 def test_near_fingerprints_finds_all_within_the_radius(spark):
     draw = random.Random(4)
     bases = [draw.getrandbits(128) for _ in range(80)]
